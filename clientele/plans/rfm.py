@@ -160,3 +160,182 @@ def rfm_grid(scores: DataFrame) -> DataFrame:
     """Mean monetary value with a 95% interval per recency-score × frequency-score cell."""
     return mean_interval(scores, "monetary", ["recency_score", "frequency_score"],
                          n_name="n", mean_name="monetary_mean")
+
+
+# ---------------------------------------------------------------------------
+# Jobs over a data folder.
+# ---------------------------------------------------------------------------
+
+def _rfm_chain(spark, data_dir, sheet, rank_frequency=True, frequency="invoices"):
+    from clientele.plans.lines import prepared_lines
+    lines = prepared_lines(spark, data_dir, sheet)
+    metrics = rfm_metrics(lines, frequency=frequency)
+    return lines, metrics
+
+
+def rfm_metrics_job(spark, data_dir: str, sheet: str = "2010-2011",
+                    as_of: dt.datetime | None = None) -> DataFrame:
+    """Recency, frequency (distinct invoices) and monetary value per customer."""
+    from clientele.plans.lines import prepared_lines
+    return rfm_metrics(prepared_lines(spark, data_dir, sheet), as_of=as_of)
+
+
+def rfm_scores_job(spark, data_dir: str, sheet: str = "2010-2011") -> DataFrame:
+    """Quintile scores and the three-digit RFM code per customer."""
+    return rfm_scores(_rfm_chain(spark, data_dir, sheet)[1])
+
+
+def segments_of(spark, data_dir: str, sheet: str = "2010-2011") -> tuple[DataFrame, DataFrame]:
+    """(prepared lines, customer segments) of one sheet; the segments are persisted."""
+    lines, metrics = _rfm_chain(spark, data_dir, sheet)
+    segs = rfm_segments(rfm_scores(metrics)).persist(StorageLevel.MEMORY_AND_DISK)
+    return lines, segs
+
+
+def rfm_segments_job(spark, data_dir: str, sheet: str = "2010-2011") -> DataFrame:
+    """Customer segments: scores and one of ten segment names per customer."""
+    return segments_of(spark, data_dir, sheet)[1]
+
+
+def rfm_segment_profile_job(spark, data_dir: str, sheet: str = "2010-2011") -> DataFrame:
+    """Per segment: customers, mean R, F, M and rounded mean scores."""
+    return rfm_segment_profile(segments_of(spark, data_dir, sheet)[1])
+
+
+def rfm_grid_job(spark, data_dir: str, sheet: str = "2010-2011") -> DataFrame:
+    """Mean monetary value with a 95% interval per R×F score cell."""
+    return rfm_grid(rfm_scores(_rfm_chain(spark, data_dir, sheet)[1]))
+
+
+def rfm_code_members_job(spark, data_dir: str, code: str = "555",
+                         sheet: str = "2010-2011") -> DataFrame:
+    """Customers whose RFM code equals ``code``."""
+    scores = rfm_scores(_rfm_chain(spark, data_dir, sheet)[1])
+    return segment_members(scores, code=code).select("customer_id", "recency", "frequency",
+                                                     "monetary")
+
+
+def export_segment_members_job(spark, data_dir: str, segment: str = "new_customers",
+                               sheet: str = "2010-2011", out_dir: str | None = None,
+                               fmt: str = "csv") -> DataFrame:
+    """Member list of one segment, written to ``out_dir`` (replacing its contents)."""
+    from clientele.session import output_dir
+    from clientele.sources.export import export_table
+    members = segment_members(segments_of(spark, data_dir, sheet)[1], segment=segment) \
+        .select("customer_id")
+    path = out_dir or output_dir(spark, f"members_{segment}")
+    export_table(members, path, fmt)
+    return members
+
+
+def segment_lines(lines: DataFrame, segments: DataFrame, segment: str) -> DataFrame:
+    """All lines of the customers in ``segment`` (a semi join: lines are neither
+    repeated nor widened)."""
+    members = segments.where(F.col("rfm_segment") == F.lit(segment)).select("customer_id")
+    return lines.join(members, on="customer_id", how="left_semi")
+
+
+def segment_lines_job(spark, data_dir: str, segment: str = "at_risk",
+                      sheet: str = "2010-2011") -> DataFrame:
+    """Prepared lines of the customers in one segment."""
+    lines, segs = segments_of(spark, data_dir, sheet)
+    return segment_lines(lines, segs, segment).select(*lines.columns)
+
+
+def monetary_histogram_job(spark, data_dir: str, bins: int = 10,
+                           sheet: str = "2010-2011") -> DataFrame:
+    """Equal-width histogram of customer monetary value."""
+    from clientele.operators.profiling import histogram
+    return histogram(_rfm_chain(spark, data_dir, sheet)[1], "monetary", bins)
+
+
+def segment_box_stats_job(spark, data_dir: str, sheet: str = "2010-2011") -> DataFrame:
+    """Box-plot statistics of monetary value per segment."""
+    from clientele.operators.profiling import box_stats
+    return box_stats(segments_of(spark, data_dir, sheet)[1], "monetary", ["rfm_segment"])
+
+
+def segment_mean_intervals_job(spark, data_dir: str, sheet: str = "2010-2011") -> DataFrame:
+    """Mean monetary value per segment with a 95% normal interval."""
+    return mean_interval(segments_of(spark, data_dir, sheet)[1], "monetary", ["rfm_segment"])
+
+
+def approx_segment_monetary_quantiles_job(spark, data_dir: str, sheet: str = "2010-2011",
+                                          accuracy: int = 10000) -> DataFrame:
+    """Approximate monetary quartiles per segment (sketch-based), exact sizes."""
+    from clientele.operators.profiling import approx_quantiles
+    q = approx_quantiles(segments_of(spark, data_dir, sheet)[1], "monetary",
+                         [0.25, 0.5, 0.75], by=["rfm_segment"], accuracy=accuracy)
+    return q.select("rfm_segment", F.col("n_rows").cast("bigint").alias("n_customers"),
+                    F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
+                    F.col("_q")[2].alias("q75"))
+
+
+def top_customers(metrics: DataFrame, k: int = 10) -> DataFrame:
+    """The k customers with the highest monetary value, ties by customer id.
+
+    ``orderBy(...).limit(k)`` plans as a distributed top-k: each task keeps its
+    own k best rows and only those reach the final merge.
+    """
+    from pyspark.sql import Window
+    top = metrics.orderBy(F.col("monetary").desc(), F.col("customer_id").asc()).limit(k) \
+        .select("customer_id", "monetary")
+    w = Window.orderBy(F.col("monetary").desc(), F.col("customer_id").asc())
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "customer_id", "monetary")
+
+
+def top_customers_job(spark, data_dir: str, k: int = 10, sheet: str = "2010-2011") -> DataFrame:
+    """The k customers with the highest monetary value."""
+    return top_customers(_rfm_chain(spark, data_dir, sheet)[1], k)
+
+
+def flag_top_fraction(df: DataFrame, value: str, key: str, p: float = 0.2,
+                      out: str = "top_flag", n_rows: int | None = None) -> tuple[DataFrame, int, int]:
+    """``out`` = 1 for the floor(n·p) rows with the largest ``value`` (ties by ``key``
+    ascending), else 0. Returns (frame, n, n_top). The order is a distributed rank."""
+    from clientele.operators.ordering import with_positions
+    if n_rows is None:
+        n_rows = df.count()
+    n_top = int(n_rows * p)
+    pos = with_positions(df, [(value, False), (key, True)], out="_tpos", n_rows=n_rows)
+    flagged = pos.withColumn(out, F.when(F.col("_tpos") < n_top, 1).otherwise(0).cast("int")) \
+        .drop("_tpos")
+    return flagged, n_rows, n_top
+
+
+def value_concentration(df: DataFrame, value: str, key: str, p: float = 0.2) -> DataFrame:
+    """Share of the total ``value`` held by the top floor(n·p) rows."""
+    flagged, n, n_top = flag_top_fraction(df, value, key, p)
+    return flagged.agg(
+        F.lit(n).cast("bigint").alias("n_customers"),
+        F.lit(n_top).cast("bigint").alias("n_top"),
+        (F.lit(100.0) * F.sum(F.when(F.col("top_flag") == 1, F.col(value)).otherwise(0.0))
+         / F.sum(value)).alias("top_share_pct"))
+
+
+def value_concentration_job(spark, data_dir: str, p: float = 0.2,
+                            sheet: str = "2010-2011") -> DataFrame:
+    """Share of total monetary value held by the top p of customers."""
+    metrics = _rfm_chain(spark, data_dir, sheet)[1].persist(StorageLevel.MEMORY_AND_DISK)
+    return value_concentration(metrics, "monetary", "customer_id", p)
+
+
+def minmax_scale(df: DataFrame, column: str, out: str, lo: float = 1.0, hi: float = 100.0
+                 ) -> DataFrame:
+    """``lo + (hi − lo)·(v − min)/(max − min)`` over the whole column; ``lo`` when the
+    column is constant, null where the value is null. min and max are one aggregate."""
+    mn, mx = df.agg(F.min(column), F.max(column)).collect()[0]
+    v = F.col(column)
+    if mn is None:
+        scaled = F.lit(None).cast("double")
+    elif mx == mn:
+        scaled = F.when(v.isNotNull(), F.lit(lo))
+    else:
+        scaled = F.lit(lo) + F.lit(hi - lo) * (v - F.lit(mn)) / F.lit(mx - mn)
+    return df.withColumn(out, scaled.cast("double"))
+
+
+def scaled_monetary_job(spark, data_dir: str, sheet: str = "2010-2011") -> DataFrame:
+    """Monetary value rescaled onto 1..100."""
+    metrics = _rfm_chain(spark, data_dir, sheet)[1].persist(StorageLevel.MEMORY_AND_DISK)
+    return minmax_scale(metrics, "monetary", "scaled").select("customer_id", "monetary", "scaled")
