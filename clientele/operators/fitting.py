@@ -46,10 +46,9 @@ def batch_objective(data: DataFrame, weight: str | None,
 
     def evaluate(points: list[np.ndarray]) -> list[float]:
         thetas = [[float(math.exp(v)) for v in p] for p in points]
-        arr = F.array(*[F.struct(*[F.lit(t).cast("double").alias(n) for t, n in zip(th, names)])
-                        for th in thetas])
-        exploded = data.select(w.alias("_w"), "*", F.posexplode(arr).alias("_k", "_th"))
-        params = {n: F.col("_th")[n] for n in names}
+        exploded = data.select(w.alias("_w"), "*",
+                               F.posexplode(F.expr(_array_literal(thetas))).alias("_k", "_th"))
+        params = {n: F.col("_th")[i] for i, n in enumerate(names)}
         ll = loglik(params)
         rows = (exploded.groupBy("_k")
                 .agg(F.sum(F.col("_w") * ll).alias("_s"), F.sum("_w").alias("_n"))
@@ -74,6 +73,13 @@ def batch_objective(data: DataFrame, weight: str | None,
     return evaluate
 
 
+def _array_literal(thetas: list[list[float]]) -> str:
+    """The candidate vectors as one SQL array-of-arrays literal of doubles (one
+    expression to parse, instead of one API call per number)."""
+    return "array(" + ",".join(
+        "array(" + ",".join(f"{t!r}D" for t in th) + ")" for th in thetas) + ")"
+
+
 def _stencil(u: np.ndarray, h: float) -> list[np.ndarray]:
     d = len(u)
     pts = [u.copy()]
