@@ -115,3 +115,123 @@ SELECT rfm_segment, count(*) AS n_customers, avg(recency) AS recency_mean,
        CAST(round_even(avg(monetary_score), 0) AS BIGINT) AS monetary_score_mean
 FROM segmented GROUP BY rfm_segment
 """
+
+SEGS = "WITH " + RFM_SEGMENTS_CTE
+
+RFM_GRID_SQL = "WITH " + RFM_SCORES_CTE + """
+SELECT recency_score, frequency_score, count(*) AS n, avg(monetary) AS monetary_mean,
+       CASE WHEN count(*) > 1 THEN avg(monetary) - 1.96 * stddev_samp(monetary) / sqrt(count(*)) END
+         AS ci_low,
+       CASE WHEN count(*) > 1 THEN avg(monetary) + 1.96 * stddev_samp(monetary) / sqrt(count(*)) END
+         AS ci_high
+FROM scored GROUP BY recency_score, frequency_score
+"""
+
+RFM_CODE_MEMBERS_SQL = "WITH " + RFM_SCORES_CTE + """
+SELECT customer_id, recency, frequency, monetary FROM scored WHERE rfm_score = '555'
+"""
+
+EXPORT_SEGMENT_MEMBERS_SQL = SEGS + """
+SELECT customer_id FROM segmented WHERE rfm_segment = 'new_customers'
+"""
+
+SEGMENT_LINES_SQL = SEGS + """
+SELECT p.* FROM prepared p
+WHERE p.customer_id IN (SELECT customer_id FROM segmented WHERE rfm_segment = 'at_risk')
+"""
+
+SEGMENT_MEAN_INTERVALS_SQL = SEGS + """
+SELECT rfm_segment, count(*) AS n, avg(monetary) AS mean,
+       CASE WHEN count(*) > 1 THEN avg(monetary) - 1.96 * stddev_samp(monetary) / sqrt(count(*)) END
+         AS ci_low,
+       CASE WHEN count(*) > 1 THEN avg(monetary) + 1.96 * stddev_samp(monetary) / sqrt(count(*)) END
+         AS ci_high
+FROM segmented GROUP BY rfm_segment
+"""
+
+SEGMENT_BOX_STATS_SQL = SEGS + """,
+q AS (
+  SELECT rfm_segment, quantile_cont(monetary, 0.25) AS q1, quantile_cont(monetary, 0.5) AS median,
+         quantile_cont(monetary, 0.75) AS q3
+  FROM segmented GROUP BY rfm_segment
+),
+f AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.rfm_segment, q1, median, q3, iqr,
+       min(CASE WHEN monetary >= lo THEN monetary END) AS lower_whisker,
+       max(CASE WHEN monetary <= hi THEN monetary END) AS upper_whisker,
+       count(*) FILTER (WHERE monetary < lo OR monetary > hi) AS n_outliers
+FROM f JOIN segmented s USING (rfm_segment)
+GROUP BY f.rfm_segment, q1, median, q3, iqr
+"""
+
+TOP_CUSTOMERS_SQL = "WITH " + RFM_METRICS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY monetary DESC, customer_id) AS INT) AS rank,
+       customer_id, monetary
+FROM rfm ORDER BY monetary DESC, customer_id LIMIT 10
+"""
+
+VALUE_CONCENTRATION_SQL = "WITH " + RFM_METRICS_CTE + """,
+ranked AS (SELECT monetary, row_number() OVER (ORDER BY monetary DESC, customer_id) AS rk,
+                  count(*) OVER () AS n FROM rfm)
+SELECT max(n) AS n_customers, CAST(floor(max(n) * 0.2) AS BIGINT) AS n_top,
+       100.0 * sum(CASE WHEN rk <= floor(n * 0.2) THEN monetary ELSE 0 END) / sum(monetary)
+         AS top_share_pct
+FROM ranked
+"""
+
+SCALED_MONETARY_SQL = "WITH " + RFM_METRICS_CTE + """,
+mm AS (SELECT min(monetary) AS lo, max(monetary) AS hi FROM rfm)
+SELECT customer_id, monetary,
+       CASE WHEN hi = lo THEN 1.0 ELSE 1 + 99 * (monetary - lo) / (hi - lo) END AS scaled
+FROM rfm, mm
+"""
+
+MONETARY_HISTOGRAM_SQL = "WITH " + RFM_METRICS_CTE + """,
+mm AS (SELECT min(monetary) AS lo, max(monetary) AS hi, (max(monetary) - min(monetary)) / 10 AS w
+       FROM rfm),
+bins AS (SELECT CAST(b AS INT) AS bin, lo + (b - 1) * w AS bin_low, lo + b * w AS bin_high
+         FROM mm, range(1, 11) t(b)),
+binned AS (
+  SELECT 1 + sum(CASE WHEN monetary >= lo + j * w THEN 1 ELSE 0 END) AS bin
+  FROM rfm, mm, range(1, 10) t(j) GROUP BY customer_id
+)
+SELECT bins.bin, bin_low, bin_high, count(binned.bin) AS n
+FROM bins LEFT JOIN binned ON bins.bin = binned.bin
+GROUP BY bins.bin, bin_low, bin_high
+"""
+
+PARETO_CTE = RFM_SEGMENTS_CTE + """,
+tagged AS (
+  SELECT p.*, s.rfm_segment AS segment FROM prepared p JOIN segmented s USING (customer_id)
+  UNION ALL SELECT p.*, 'all' FROM prepared p
+),
+per_product AS (
+  SELECT segment, stock_code, count(*) AS line_count, sum(quantity) AS quantity,
+         sum(CAST(total_price AS DECIMAL(38, 10))) AS rev
+  FROM tagged GROUP BY segment, stock_code
+),
+cum AS (
+  SELECT *, sum(rev) OVER (PARTITION BY segment ORDER BY rev DESC, stock_code
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_rev,
+         sum(rev) OVER (PARTITION BY segment) AS total
+  FROM per_product
+),
+pareto AS (
+  SELECT segment, stock_code, line_count, quantity, CAST(rev AS DOUBLE) AS revenue,
+         100.0 * CAST(rev AS DOUBLE) / CAST(total AS DOUBLE) AS revenue_pct,
+         100.0 * CAST(cum_rev AS DOUBLE) / CAST(total AS DOUBLE) AS cumulative_pct,
+         cum_rev * 100 <= total * 80 AS in_cutoff
+  FROM cum
+)"""
+
+SEGMENT_PRODUCT_PARETO_SQL = "WITH " + PARETO_CTE + "\nSELECT * FROM pareto"
+
+RFM_CORE_PRODUCTS_SQL = "WITH " + PARETO_CTE + """,
+inside AS (
+  SELECT stock_code FROM pareto
+  WHERE in_cutoff AND segment IN ('loyal_customers', 'need_attention', 'at_risk', 'all')
+  GROUP BY stock_code HAVING count(*) = 4
+)
+SELECT stock_code, revenue, revenue_pct FROM pareto
+WHERE segment = 'all' AND stock_code IN (SELECT stock_code FROM inside)
+"""
