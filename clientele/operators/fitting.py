@@ -113,23 +113,31 @@ def _derivatives(vals: list[float], d: int, h: float) -> tuple[float, np.ndarray
 
 
 def minimize(evaluate: Callable[[list[np.ndarray]], list[float]], u0: Sequence[float],
-             max_iter: int = 100, tol: float = 1e-13) -> tuple[np.ndarray, float, int]:
-    """Damped Newton search in log-parameters. Returns (u, objective, iterations)."""
+             max_iter: int = 100, tol: float = 1e-12) -> tuple[np.ndarray, float, int]:
+    """Damped Newton search in log-parameters. Returns (u, objective, iterations).
+
+    The job that tries the candidate steps also evaluates the stencil around the
+    undamped Newton step; when that step wins (the usual case near the optimum)
+    the next iteration needs no stencil job of its own.
+    """
     u = np.clip(np.array(u0, dtype=float), -LOG_BOUND, LOG_BOUND)
     d = len(u)
     h = STENCIL_STEP
-    f_best = None
     quiet = 0
     it = 0
+    vals = None
+    f_u = None
     for it in range(1, max_iter + 1):
-        vals = evaluate(_stencil(u, h))
+        if vals is None:
+            vals = evaluate(_stencil(u, h))
         if not all(math.isfinite(v) for v in vals):
             h /= 10
+            vals = None
             if h < 1e-9:
                 break
             continue
         f0, g, H = _derivatives(vals, d, h)
-        f_best = f0 if f_best is None else min(f_best, f0)
+        f_u = f0
         pinned = ((u <= -LOG_BOUND + 1e-12) & (g > 0)) | ((u >= LOG_BOUND - 1e-12) & (g < 0))
         if pinned.any():
             g = np.where(pinned, 0.0, g)
@@ -150,18 +158,25 @@ def minimize(evaluate: Callable[[list[np.ndarray]], list[float]], u0: Sequence[f
         if gnorm > 0:
             for s in (1.0, 0.1, 0.01, 0.001):
                 cands.append(np.clip(u - s * g / gnorm, -LOG_BOUND, LOG_BOUND))
-        cvals = evaluate(cands)
+        if not cands:
+            break
+        lead = _stencil(cands[0], h)
+        both = evaluate(cands + lead[1:])
+        cvals, lead_vals = both[:len(cands)], [both[0]] + both[len(cands):]
         k = int(np.argmin(cvals))
         if cvals[k] < f0:
             improvement = f0 - cvals[k]
             u = cands[k]
-            f_best = cvals[k]
-            quiet = quiet + 1 if improvement <= tol * max(1.0, abs(f0)) else 0
-            if quiet >= 2:
+            f_u = cvals[k]
+            vals = lead_vals if k == 0 else None
+            if improvement <= tol * max(1.0, abs(f0)):
                 break
         else:
             quiet += 1
-            if quiet >= 3:
+            if quiet >= 2:
                 break
-    final = evaluate([u])[0]
-    return u, final, it
+            h /= 10
+            vals = None
+    if f_u is None:
+        f_u = evaluate([u])[0]
+    return u, f_u, it

@@ -83,3 +83,23 @@ def crm_customer_table_job(spark: SparkSession, data_dir: str, sheet: str = DEFA
         .persist(StorageLevel.MEMORY_AND_DISK)
     publish_customer_table(table, jdbc_url, "customers", jdbc_properties, f"{base}/customers")
     return table
+
+
+def publish_customer_table_job(spark: SparkSession, data_dir: str, sheet: str = DEFAULT_SHEET,
+                               jdbc_url: str | None = None, jdbc_properties: dict | None = None,
+                               table_name: str = "customers", path: str | None = None
+                               ) -> DataFrame:
+    """Build the customer table and replace the published copy, key named CustomerID.
+
+    With ``jdbc_url`` the copy lives in that database; otherwise it is the Parquet
+    table at ``path`` (default: a fresh folder under the shared folder). Returns
+    the published rows as read back from where they were written.
+    """
+    from clientele.session import output_dir
+    from clientele.sources.jdbc import read_jdbc
+    table = customer_table(prepared_lines(spark, data_dir, sheet))
+    target = path or output_dir(spark, "published_customers")
+    publish_customer_table(table, jdbc_url, table_name, jdbc_properties, target)
+    if jdbc_url is not None:
+        return read_jdbc(spark, jdbc_url, table=table_name, properties=jdbc_properties)
+    return spark.read.parquet(target)
