@@ -339,3 +339,30 @@ def scaled_monetary_job(spark, data_dir: str, sheet: str = "2010-2011") -> DataF
     """Monetary value rescaled onto 1..100."""
     metrics = _rfm_chain(spark, data_dir, sheet)[1].persist(StorageLevel.MEMORY_AND_DISK)
     return minmax_scale(metrics, "monetary", "scaled").select("customer_id", "monetary", "scaled")
+
+
+def exploration_lines(spark, data_dir: str, sheet: str = "2010-2011") -> DataFrame:
+    """Lines of one sheet with a customer and no cancellation marker; nothing else
+    is filtered or capped; with ``total_price``."""
+    from clientele.operators.cleaning import filter_lines, with_line_total
+    from clientele.sources.tables import read_sheet_lines
+    raw = read_sheet_lines(spark, data_dir, sheet)
+    return with_line_total(filter_lines(raw, subset=["customer_id"], positive_quantity=False))
+
+
+def rfm_exploration_report_job(spark, data_dir: str, sheet: str = "2010-2011",
+                               out_dir: str | None = None) -> DataFrame:
+    """Exploratory RFM profile: line-count frequency and value quintiles for all three
+    scores. Entity counts, the country summary and daily and monthly sales of the
+    same lines are written under ``out_dir``."""
+    from clientele.operators import sales
+    from clientele.session import output_dir
+    from clientele.sources.export import export_table
+    lines = exploration_lines(spark, data_dir, sheet)
+    base = out_dir or output_dir(spark, "rfm_exploration")
+    export_table(sales.entity_counts(lines), f"{base}/entity_counts", "csv")
+    export_table(sales.country_summary(lines), f"{base}/country_summary", "csv")
+    export_table(sales.daily_sales(lines), f"{base}/daily_sales", "csv")
+    export_table(sales.monthly_sales(lines), f"{base}/monthly_sales", "csv")
+    metrics = rfm_metrics(lines, frequency="lines")
+    return rfm_segment_profile(rfm_segments(rfm_scores(metrics, rank_frequency=False)))

@@ -235,3 +235,54 @@ inside AS (
 SELECT stock_code, revenue, revenue_pct FROM pareto
 WHERE segment = 'all' AND stock_code IN (SELECT stock_code FROM inside)
 """
+
+RFM_EXPLORATION_REPORT_SQL = """
+WITH lines AS (
+  SELECT *, quantity * price AS total_price FROM invoice_lines
+  WHERE sheet = '2010-2011' AND customer_id IS NOT NULL
+    AND (invoice IS NULL OR NOT contains(invoice, 'C'))
+),
+as_of AS (SELECT max(invoice_date) + INTERVAL 2 DAY AS as_of FROM lines),
+rfm AS (
+  SELECT customer_id,
+         CAST(floor(date_diff('second', max(invoice_date), any_value(as_of)) / 86400.0) AS BIGINT)
+           AS recency,
+         count(*) AS frequency, sum(total_price) AS monetary
+  FROM lines, as_of GROUP BY customer_id HAVING sum(total_price) > 0
+),
+s AS (SELECT list_sort(list(recency)) AS rl, list_sort(list(frequency)) AS fl,
+             list_sort(list(monetary)) AS ml, count(*) AS n FROM rfm),
+scores AS (
+  SELECT r.*,
+    6 - (1 + CAST(recency > rl[(n - 1) * 1 // 5 + 1] AS INT) + CAST(recency > rl[(n - 1) * 2 // 5 + 1] AS INT)
+           + CAST(recency > rl[(n - 1) * 3 // 5 + 1] AS INT) + CAST(recency > rl[(n - 1) * 4 // 5 + 1] AS INT))
+      AS recency_score,
+    1 + CAST(frequency > fl[(n - 1) * 1 // 5 + 1] AS INT) + CAST(frequency > fl[(n - 1) * 2 // 5 + 1] AS INT)
+      + CAST(frequency > fl[(n - 1) * 3 // 5 + 1] AS INT) + CAST(frequency > fl[(n - 1) * 4 // 5 + 1] AS INT)
+      AS frequency_score,
+    1 + CAST(monetary > ml[(n - 1) * 1 // 5 + 1] AS INT) + CAST(monetary > ml[(n - 1) * 2 // 5 + 1] AS INT)
+      + CAST(monetary > ml[(n - 1) * 3 // 5 + 1] AS INT) + CAST(monetary > ml[(n - 1) * 4 // 5 + 1] AS INT)
+      AS monetary_score
+  FROM rfm r, s
+),
+segmented AS (
+  SELECT *, CASE
+    WHEN recency_score <= 2 AND frequency_score <= 2 THEN 'hibernating'
+    WHEN recency_score <= 2 AND frequency_score <= 4 THEN 'at_risk'
+    WHEN recency_score <= 2 THEN 'cant_loose'
+    WHEN recency_score = 3 AND frequency_score <= 2 THEN 'about_to_sleep'
+    WHEN recency_score = 3 AND frequency_score = 3 THEN 'need_attention'
+    WHEN recency_score IN (3, 4) AND frequency_score >= 4 THEN 'loyal_customers'
+    WHEN recency_score = 4 AND frequency_score = 1 THEN 'promising'
+    WHEN recency_score = 5 AND frequency_score = 1 THEN 'new_customers'
+    WHEN frequency_score IN (2, 3) THEN 'potential_loyalists'
+    ELSE 'champions' END AS rfm_segment
+  FROM scores
+)
+SELECT rfm_segment, count(*) AS n_customers, avg(recency) AS recency_mean,
+       avg(frequency) AS frequency_mean, avg(monetary) AS monetary_mean,
+       CAST(round_even(avg(recency_score), 0) AS BIGINT) AS recency_score_mean,
+       CAST(round_even(avg(frequency_score), 0) AS BIGINT) AS frequency_score_mean,
+       CAST(round_even(avg(monetary_score), 0) AS BIGINT) AS monetary_score_mean
+FROM segmented GROUP BY rfm_segment
+"""

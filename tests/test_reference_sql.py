@@ -34,6 +34,8 @@ CASES = {
     "rfm_segments": (rfm.rfm_segments_job, rfm_sql.RFM_SEGMENTS_SQL),
     "rfm_segment_profile": (rfm.rfm_segment_profile_job, rfm_sql.RFM_SEGMENT_PROFILE_SQL),
     "rfm_grid": (rfm.rfm_grid_job, rfm_sql.RFM_GRID_SQL),
+    "rfm_exploration_report": (rfm.rfm_exploration_report_job,
+                               rfm_sql.RFM_EXPLORATION_REPORT_SQL),
     "rfm_code_members": (rfm.rfm_code_members_job, rfm_sql.RFM_CODE_MEMBERS_SQL),
     "segment_lines": (rfm.segment_lines_job, rfm_sql.SEGMENT_LINES_SQL),
     "monetary_histogram": (rfm.monetary_histogram_job, rfm_sql.MONETARY_HISTOGRAM_SQL),
