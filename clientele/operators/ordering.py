@@ -171,6 +171,7 @@ def values_at_positions(df: DataFrame, value: str, positions_for, by: Sequence[s
     try:
         size_rows = counts.groupBy(*by).agg(F.sum("_w").alias("_n"),
                                             F.count(F.lit(1)).alias("_d")).collect()
+        size_rows = [r for r in size_rows if r["_n"]]
         sizes = {tuple(r[c] for c in by): int(r["_n"]) for r in size_rows}
         if not sizes:
             return {}

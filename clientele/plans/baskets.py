@@ -23,6 +23,8 @@ from clientele.operators.ordering import exact_min_count, with_positions
 DEFAULT_MIN_SUPPORT = 0.01
 # Refuse to expand more rules than this; the count is known exactly before expansion.
 DEFAULT_MAX_RULES = 20_000_000
+# Refuse to mine when the frequent itemsets provably exceed this many.
+DEFAULT_MAX_ITEMSETS = 5_000_000
 
 
 def baskets(lines: DataFrame, item: str = "stock_code") -> DataFrame:
@@ -44,12 +46,27 @@ def item_basket_counts(b: DataFrame) -> DataFrame:
             .groupBy("stock_code").agg(F.count(F.lit(1)).alias("n_invoices")))
 
 
+def itemset_lower_bound(b: DataFrame, min_count: int) -> int:
+    """A proven lower bound on the number of frequent itemsets, from one aggregate.
+
+    Every non-empty subset of a basket that occurs at least ``min_count`` times (as
+    the same item set) is frequent; with ``min_count`` 1 that is every basket. The
+    bound is 2^k − 1 for the largest such basket of k items.
+    """
+    repeated = (b.where(F.size("items") > 0).groupBy("items").count()
+                .where(F.col("count") >= min_count))
+    largest = repeated.agg(F.max(F.size("items"))).collect()[0][0]
+    return 0 if largest is None else 2 ** int(largest) - 1
+
+
 def frequent_itemsets(b: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT,
-                      n_baskets: int | None = None, num_partitions: int | None = None
+                      n_baskets: int | None = None, num_partitions: int | None = None,
+                      max_itemsets: int | None = DEFAULT_MAX_ITEMSETS
                       ) -> tuple[DataFrame, int]:
     """All itemsets contained in at least ``min_support`` of the baskets (empty
     baskets count in the total). Returns (itemsets, n_baskets) with columns
-    itemset, itemset_size, n_baskets, support."""
+    itemset, itemset_size, n_baskets, support. Mining is refused, before it starts,
+    when :func:`itemset_lower_bound` already exceeds ``max_itemsets``."""
     b = b.select("items").persist(StorageLevel.MEMORY_AND_DISK)
     n = b.count() if n_baskets is None else n_baskets
     spark = b.sparkSession
@@ -57,6 +74,12 @@ def frequent_itemsets(b: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT,
     if n == 0:
         return spark.createDataFrame([], schema), 0
     min_count = max(1, exact_min_count(min_support, n))
+    if max_itemsets is not None:
+        bound = itemset_lower_bound(b, min_count)
+        if bound > max_itemsets:
+            raise ValueError(
+                f"at least {bound} itemsets reach the minimum count {min_count} of {n} baskets, "
+                f"more than max_itemsets={max_itemsets}; raise min_support or max_itemsets")
     fp = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n, minConfidence=1.0)
     if num_partitions:
         fp = fp.setNumPartitions(num_partitions)

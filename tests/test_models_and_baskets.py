@@ -193,3 +193,16 @@ def test_top_rule_product_per_tier(spark):
         "lift double")
     got = {r["tier"]: r["product"] for r in baskets.top_rule_products(rules).collect()}
     assert got == {"A": "9", "B": "7A"}
+
+
+def test_itemset_explosion_is_refused_before_mining(spark):
+    # one basket of 30 items and a threshold of one basket: 2^30 − 1 frequent itemsets
+    big = [[f"i{k:02d}" for k in range(30)]] + [["a"]] * 20
+    with pytest.raises(ValueError, match="max_itemsets"):
+        baskets.frequent_itemsets(_basket_frame(spark, big), 0.01, max_itemsets=1_000_000)
+
+
+def test_all_null_values_give_no_edges(spark):
+    from clientele.operators.ordering import quantile_edges
+    df = spark.createDataFrame([(1, None), (2, None)], "k long, v double")
+    assert quantile_edges(df, "v", 4) == {}
