@@ -68,11 +68,13 @@ def _bucket_tree(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
 
 
 def block_column(df: DataFrame, key_fields: list[Column], n_rows: int,
-                 rows_per_block: int = ROWS_PER_BLOCK, max_blocks: int = MAX_BLOCKS) -> Column:
-    """A block id per row such that blocks are contiguous ranges of the key order."""
+                 rows_per_block: int = ROWS_PER_BLOCK, max_blocks: int = MAX_BLOCKS
+                 ) -> Column | None:
+    """A block id per row such that blocks are contiguous ranges of the key order;
+    None when a single block holds everything."""
     n_blocks = max(1, min(max_blocks, math.ceil(n_rows / max(1, rows_per_block))))
     if n_blocks == 1:
-        return F.lit(0)
+        return None
     names = [f"k{i}" for i in range(len(key_fields))]
     keyed = df.select(*[c.alias(n) for c, n in zip(key_fields, names)])
     types = [f.dataType for f in keyed.schema.fields]
@@ -87,7 +89,7 @@ def block_column(df: DataFrame, key_fields: list[Column], n_rows: int,
         if not bounds or candidate > bounds[-1]:
             bounds.append(candidate)
     if not bounds:
-        return F.lit(0)
+        return None
     key = F.struct(*[c.alias(n) for c, n in zip(key_fields, names)])
     lits = [F.struct(*[F.lit(v).cast(t).alias(n) for v, t, n in zip(b, types, names)])
             for b in bounds]
@@ -112,6 +114,17 @@ def with_positions(df: DataFrame, order: OrderSpec, by: Sequence[str] = (),
         n_rows = df.count()
     key_fields = _key_fields(by, order_n)
     blk = block_column(df, key_fields, n_rows, rows_per_block, max_blocks)
+    sort_exprs = [F.col(n).asc() if a else F.col(n).desc() for n, a in order_n]
+    if blk is None:
+        # everything fits one block: no offsets to add, one window per group
+        within = Window.partitionBy(*by).orderBy(*sort_exprs) if by \
+            else Window.orderBy(*sort_exprs)
+        if weight is None:
+            local = (F.row_number().over(within) - 1).cast("bigint")
+        else:
+            local = F.coalesce(F.sum(w).over(within.rowsBetween(Window.unboundedPreceding, -1)),
+                               F.lit(0).cast(df.select(F.sum(w)).schema[0].dataType))
+        return df.withColumn(out, local)
     blocked = df.withColumn("_blk", blk)
 
     totals = blocked.groupBy("_blk", *by).agg(F.sum(w).alias("_bw"))
@@ -124,7 +137,6 @@ def with_positions(df: DataFrame, order: OrderSpec, by: Sequence[str] = (),
         offsets = F.broadcast(offsets)
     joined = blocked.join(offsets, on=["_blk", *by], how="inner")
 
-    sort_exprs = [F.col(n).asc() if a else F.col(n).desc() for n, a in order_n]
     within = Window.partitionBy("_blk", *by).orderBy(*sort_exprs)
     if weight is None:
         local = (F.row_number().over(within) - 1).cast("bigint")
