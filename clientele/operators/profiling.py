@@ -132,3 +132,22 @@ def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequ
     return df.where(v.isNotNull()).groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.percentile_approx(v.cast("double"), list(probs), accuracy).alias("_q"))
+
+
+def segment_summary(df: DataFrame, segment: str, measures: Sequence[str],
+                    aggs: Sequence[str] = ("mean", "sum")) -> DataFrame:
+    """Per segment: row count and, for each measure, the requested aggregates
+    (any of mean, sum, count, min, max, median), named ``<measure>_<aggregate>``."""
+    funcs = {"mean": F.avg, "sum": F.sum, "count": F.count, "min": F.min, "max": F.max,
+             "median": F.median}
+    cols = [F.count(F.lit(1)).alias("n")]
+    for m in measures:
+        for a in aggs:
+            cols.append(funcs[a](m).alias(f"{m}_{a}"))
+    return df.groupBy(segment).agg(*cols)
+
+
+def preview(df: DataFrame, order: Sequence[str], n: int = 5, tail: bool = False) -> DataFrame:
+    """First (or last) ``n`` rows in ``order``, as a distributed top-k."""
+    cols = [F.col(c).desc() if tail else F.col(c).asc() for c in order]
+    return df.orderBy(*cols).limit(n)

@@ -156,10 +156,11 @@ def mean_interval(df: DataFrame, value: str, by: list[str], n_name: str = "n",
                     F.when(ok, F.col(mean_name) + half).alias("ci_high"))
 
 
-def rfm_grid(scores: DataFrame) -> DataFrame:
-    """Mean monetary value with a 95% interval per recency-score × frequency-score cell."""
-    return mean_interval(scores, "monetary", ["recency_score", "frequency_score"],
-                         n_name="n", mean_name="monetary_mean")
+def rfm_grid(scores: DataFrame, row: str = "recency_score", col: str = "frequency_score",
+             value: str = "monetary") -> DataFrame:
+    """Mean ``value`` with a 95% interval per ``row`` × ``col`` score cell (R×F by
+    default; R×M and F×M by naming other score columns). Empty cells are absent."""
+    return mean_interval(scores, value, [row, col], n_name="n", mean_name=f"{value}_mean")
 
 
 # ---------------------------------------------------------------------------

@@ -99,3 +99,16 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = quantile_edges(df.repartition(1), "v", 5)
     b = quantile_edges(df.repartition(13), "v", 5)
     assert a == b
+
+
+def test_hot_value_spreads_over_many_blocks(spark):
+    from clientele.operators.ordering import block_column
+    # a third of the rows share one value; the key breaks the tie
+    rows = [(i, 1.0 if i % 3 == 0 else float(i)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "key long, v double")
+    blk = block_column(df, [F.col("v"), F.col("key")], 3000, rows_per_block=100)
+    sizes = [r["count"] for r in df.groupBy(blk.alias("b")).count().collect()]
+    assert len(sizes) >= 20
+    assert max(sizes) <= 400
+    hot_blocks = df.where(F.col("v") == 1.0).select(blk.alias("b")).distinct().count()
+    assert hot_blocks >= 5

@@ -152,3 +152,24 @@ def test_drill_down_levels(spark):
     assert got[(1, None)] == (200.0, 2)
     assert got[(2, "and")] == (100.0, 1)
     assert len(got) == 7  # one country row, then two rows at each deeper level; no grand total
+
+
+def test_conform_renames_casts_and_nulls_nan(spark):
+    from clientele.sources.tables import conform
+    # Made-up rows in another spelling for the test.
+    raw = spark.createDataFrame([("1", "A", "3", float("nan"), 7)],
+                                "InvoiceNo string, StockCode string, Quantity string, "
+                                "UnitPrice double, CustomerID int")
+    out = conform(raw, {"InvoiceNo": "invoice", "StockCode": "stock_code", "Quantity": "quantity",
+                        "UnitPrice": "price", "CustomerID": "customer_id"}).collect()[0]
+    assert (out["invoice"], out["quantity"], out["price"], out["customer_id"],
+            out["country"]) == ("1", 3.0, None, 7, None)
+
+
+def test_segment_summary_and_preview(spark):
+    from clientele.operators.profiling import preview, segment_summary
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0)], "seg string, v double")
+    got = {r["seg"]: (r["n"], r["v_mean"], r["v_sum"]) for r in
+           segment_summary(df, "seg", ["v"]).collect()}
+    assert got == {"a": (2, 2.0, 4.0), "b": (1, 5.0, 5.0)}
+    assert [r["v"] for r in preview(df, ["v"], 2, tail=True).collect()] == [5.0, 3.0]
