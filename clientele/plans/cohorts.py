@@ -133,3 +133,32 @@ def cohort_retention_report_job(spark, data_dir: str, out_dir: str | None = None
     base = out_dir or output_dir(spark, "cohort_retention_report")
     export_table(retention_wide(long, max_period), f"{base}/retention_wide", "csv")
     return long
+
+
+def revenue_retention(lines: DataFrame) -> DataFrame:
+    """Per (cohort, order month): active customers, the cohort's revenue in that month
+    and its ratio to the cohort's revenue in its first month.
+
+    Lines collapse first to (customer, month) revenue, so the cohort join works on at
+    most customers × months rows; the period-0 revenue comes from a window over the
+    cohort's cells.
+    """
+    per_month = (with_customers(lines)
+                 .groupBy("customer_id", month_start(F.col("invoice_date")).alias("order_month"))
+                 .agg(F.sum("total_price").alias("_rev")))
+    firsts = per_month.groupBy("customer_id").agg(F.min("order_month").alias("cohort"))
+    cells = (per_month.join(firsts, "customer_id", "inner")
+             .groupBy("cohort", "order_month")
+             .agg(F.count(F.lit(1)).alias("n_customers"), F.sum("_rev").alias("revenue"))
+             .withColumn("period_number", month_offset(F.col("cohort"), F.col("order_month"))))
+    first_revenue = F.max(F.when(F.col("period_number") == 0, F.col("revenue"))) \
+        .over(Window.partitionBy("cohort"))
+    return cells.select("cohort", "order_month", "period_number",
+                        F.col("n_customers").cast("bigint"), "revenue",
+                        F.try_divide(F.col("revenue"), first_revenue).alias("revenue_ratio"))
+
+
+def cohort_revenue_retention_job(spark, data_dir: str, sheet: str = "2010-2011") -> DataFrame:
+    """Revenue retention of monthly acquisition cohorts over the prepared lines."""
+    from clientele.plans.lines import prepared_lines
+    return revenue_retention(prepared_lines(spark, data_dir, sheet))

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for cohorts and retention."""
 
+from clientele.plans.rfm_sql import PREPARED_LINES_CTE
+
 COHORT_LINES_CTE = """
 base AS (
   SELECT invoice, stock_code, invoice_date, customer_id,
@@ -59,3 +61,23 @@ COHORT_RETENTION_REPORT_SQL = "WITH " + LEGACY_LINES_CTE + RETENTION_TAIL + \
     "\nSELECT * FROM retention"
 
 STREAM_COHORT_ACTIVITY_SQL = COHORT_RETENTION_SQL
+
+COHORT_REVENUE_RETENTION_SQL = "WITH " + PREPARED_LINES_CTE + """,
+per_month AS (
+  SELECT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS order_month,
+         sum(total_price) AS rev
+  FROM prepared GROUP BY 1, 2
+),
+firsts AS (SELECT customer_id, min(order_month) AS cohort FROM per_month GROUP BY 1),
+cells AS (
+  SELECT cohort, order_month,
+         CAST(12 * (year(order_month) - year(cohort)) + month(order_month) - month(cohort) AS INT)
+           AS period_number,
+         count(*) AS n_customers, sum(rev) AS revenue
+  FROM per_month JOIN firsts USING (customer_id) GROUP BY cohort, order_month
+)
+SELECT cohort, order_month, period_number, n_customers, revenue,
+       revenue / max(CASE WHEN period_number = 0 THEN revenue END) OVER (PARTITION BY cohort)
+         AS revenue_ratio
+FROM cells
+"""

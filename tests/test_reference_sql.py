@@ -62,6 +62,8 @@ CASES = {
                               cohorts_sql.COHORT_RETENTION_WIDE_SQL),
     "cohort_retention_report": (cohorts.cohort_retention_report_job,
                                 cohorts_sql.COHORT_RETENTION_REPORT_SQL),
+    "cohort_revenue_retention": (cohorts.cohort_revenue_retention_job,
+                                 cohorts_sql.COHORT_REVENUE_RETENTION_SQL),
     "age_bands": (personas.age_bands_job, personas_sql.AGE_BANDS_SQL),
     "persona_input_join": (personas.persona_input_join_job, personas_sql.PERSONA_INPUT_JOIN_SQL),
     "persona_report": (personas.persona_report_job, personas_sql.PERSONA_REPORT_SQL),
