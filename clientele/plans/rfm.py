@@ -367,3 +367,27 @@ def rfm_exploration_report_job(spark, data_dir: str, sheet: str = "2010-2011",
     export_table(sales.monthly_sales(lines), f"{base}/monthly_sales", "csv")
     metrics = rfm_metrics(lines, frequency="lines")
     return rfm_segment_profile(rfm_segments(rfm_scores(metrics, rank_frequency=False)))
+
+
+def segment_transitions(lines: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """Customers counted by (segment at ``cutoff``, segment at the end of the lines).
+
+    Each snapshot is segmented on its own (its own analysis date and cut points);
+    the earlier one sees only lines before ``cutoff``. A customer absent from a
+    snapshot (no lines yet, or non-positive revenue) has a null segment there.
+    """
+    early = rfm_segments(rfm_scores(rfm_metrics(
+        lines.where(F.col("invoice_date") < ntz_literal(cutoff))))).select(
+        "customer_id", F.col("rfm_segment").alias("from_segment"))
+    late = rfm_segments(rfm_scores(rfm_metrics(lines))).select(
+        "customer_id", F.col("rfm_segment").alias("to_segment"))
+    return (early.join(late, "customer_id", "full_outer")
+            .groupBy("from_segment", "to_segment")
+            .agg(F.count(F.lit(1)).alias("n_customers")))
+
+
+def rfm_segment_transitions_job(spark, data_dir: str, sheet: str = "2010-2011",
+                                cutoff: dt.datetime = dt.datetime(2011, 7, 1)) -> DataFrame:
+    """Movement of customers between RFM segments from ``cutoff`` to the sheet's end."""
+    from clientele.plans.lines import prepared_lines
+    return segment_transitions(prepared_lines(spark, data_dir, sheet), cutoff)

@@ -286,3 +286,22 @@ SELECT rfm_segment, count(*) AS n_customers, avg(recency) AS recency_mean,
        CAST(round_even(avg(monetary_score), 0) AS BIGINT) AS monetary_score_mean
 FROM segmented GROUP BY rfm_segment
 """
+
+
+def _segments_cte_for(source: str, suffix: str) -> str:
+    """The segment CTE chain over relation ``source``, every name suffixed."""
+    import re
+    chain = RFM_SEGMENTS_CTE[len(PREPARED_LINES_CTE) + 1:]
+    for name in ("sorted_values", "segmented", "scored", "scores", "frank", "as_of", "cust",
+                 "rfm"):
+        chain = re.sub(rf"\b{name}\b", f"{name}_{suffix}", chain)
+    return re.sub(r"\bprepared\b", source, chain)
+
+
+RFM_SEGMENT_TRANSITIONS_SQL = "WITH " + PREPARED_LINES_CTE + """,
+early_lines AS (SELECT * FROM prepared WHERE invoice_date < TIMESTAMP '2011-07-01 00:00:00'),
+""" + _segments_cte_for("early_lines", "e") + ",\n" + _segments_cte_for("prepared", "l") + """
+SELECT e.rfm_segment AS from_segment, l.rfm_segment AS to_segment, count(*) AS n_customers
+FROM segmented_e e FULL OUTER JOIN segmented_l l ON e.customer_id = l.customer_id
+GROUP BY 1, 2
+"""

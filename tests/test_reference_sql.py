@@ -36,6 +36,8 @@ CASES = {
     "rfm_grid": (rfm.rfm_grid_job, rfm_sql.RFM_GRID_SQL),
     "rfm_exploration_report": (rfm.rfm_exploration_report_job,
                                rfm_sql.RFM_EXPLORATION_REPORT_SQL),
+    "rfm_segment_transitions": (rfm.rfm_segment_transitions_job,
+                                rfm_sql.RFM_SEGMENT_TRANSITIONS_SQL),
     "rfm_code_members": (rfm.rfm_code_members_job, rfm_sql.RFM_CODE_MEMBERS_SQL),
     "segment_lines": (rfm.segment_lines_job, rfm_sql.SEGMENT_LINES_SQL),
     "monetary_histogram": (rfm.monetary_histogram_job, rfm_sql.MONETARY_HISTOGRAM_SQL),
