@@ -7,6 +7,8 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clientele.operators.cleaning import outlier_bounds
@@ -112,3 +114,29 @@ def test_hot_value_spreads_over_many_blocks(spark):
     assert max(sizes) <= 400
     hot_blocks = df.where(F.col("v") == 1.0).select(blk.alias("b")).distinct().count()
     assert hot_blocks >= 5
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.integers(-5, 5), min_size=1, max_size=60),
+       groups=st.integers(1, 3), rows_per_block=st.sampled_from([1, 4, 10_000_000]))
+def test_grouped_quantiles_match_numpy(spark, values, groups, rows_per_block):
+    rows = [(f"g{i % groups}", float(v)) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    got = quantiles(df, "v", probs, by=["g"], rows_per_block=rows_per_block)
+    for g in {r[0] for r in rows}:
+        vals = [v for k, v in rows if k == g]
+        for p in probs:
+            assert got[(g,)][p] == pytest.approx(float(np.quantile(vals, p)), abs=1e-9)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.integers(0, 9), min_size=1, max_size=80), k=st.sampled_from([3, 4, 5]))
+def test_bins_follow_the_order_statistic_rule(spark, values, k):
+    df = _frame(spark, values)
+    edges = quantile_edges(df, "v", k)[()]
+    ordered = sorted(values)
+    n = len(values)
+    assert edges == [float(ordered[((n - 1) * j) // k]) for j in range(1, k)]
+    got = [r[0] for r in df.orderBy("key").select(bin_by_edges(F.col("v"), edges)).collect()]
+    assert got == [1 + sum(v > e for e in edges) for v in values]
