@@ -19,13 +19,24 @@ LEGACY_COLUMN_MAP = {
     "country": "country",
 }
 
-# Text layout of legacy dates: month, day and hour without leading zeros.
-LEGACY_DATE_FORMAT = "M/d/yyyy H:mm"
+# Text layout of legacy dates, M/D/YYYY H:MM: month, day and hour without leading
+# zeros, minutes with two digits.
+LEGACY_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 
 
-def _parsed(legacy: DataFrame, date_format: str) -> DataFrame:
+def _parse_date(text: F.Column, pattern: str) -> F.Column:
+    """Zoneless timestamp from the date text; null when the layout or the calendar
+    values are invalid. Built from its parts, so the session time zone plays no part."""
+    part = [F.regexp_extract(text, pattern, i) for i in range(1, 6)]
+    ok = text.rlike(pattern)
+    return F.when(ok, F.try_make_timestamp_ntz(
+        part[2].cast("int"), part[0].cast("int"), part[1].cast("int"),
+        part[3].cast("int"), part[4].cast("int"), F.lit(0).cast("decimal(16,6)")))
+
+
+def _parsed(legacy: DataFrame, date_pattern: str) -> DataFrame:
     date_text = F.col("invoicedate")
-    parsed_date = F.try_to_timestamp(date_text, F.lit(date_format)).cast("timestamp_ntz")
+    parsed_date = _parse_date(date_text, date_pattern)
     cust_text = F.col("customerid")
     parsed_cust = F.when(cust_text.rlike(r"^[0-9]+$"), cust_text.try_cast("bigint"))
     return legacy.select(
@@ -38,7 +49,7 @@ def _parsed(legacy: DataFrame, date_format: str) -> DataFrame:
     )
 
 
-def conform_legacy(legacy: DataFrame, date_format: str = LEGACY_DATE_FORMAT
+def conform_legacy(legacy: DataFrame, date_pattern: str = LEGACY_DATE_PATTERN
                    ) -> tuple[DataFrame, DataFrame]:
     """Map legacy rows onto the canonical line schema.
 
@@ -47,7 +58,7 @@ def conform_legacy(legacy: DataFrame, date_format: str = LEGACY_DATE_FORMAT
     row is returned once, text values untouched. Both outputs come from one
     parsing projection, so the split is a pure per-row filter with no shuffle.
     """
-    parsed = _parsed(legacy, date_format)
+    parsed = _parsed(legacy, date_pattern)
     conformed = parsed.where(F.col("_ok")).select(
         F.col("invoiceno").cast("string").alias("invoice"),
         F.col("stockcode").cast("string").alias("stock_code"),

@@ -120,3 +120,18 @@ def test_plans_have_no_python_udfs_and_prune_columns(spark):
     scan = _plan(read_sheet_lines(spark, data).select("invoice"))
     assert "PushedFilters: [IsNotNull(sheet), EqualTo(sheet,2010-2011)]" in scan
     assert "ReadSchema: struct<invoice:string,sheet:string>" in scan  # 2 of 9 columns
+
+
+def test_legacy_dates_do_not_depend_on_the_session_time_zone(spark):
+    # Made-up legacy row for the test: a wall-clock time inside a daylight-saving gap.
+    legacy = spark.createDataFrame(
+        [("1", "A", "x", 1, "3/27/2011 1:30", 1.0, "5", "United Kingdom")],
+        "invoiceno string, stockcode string, description string, quantity bigint, "
+        "invoicedate string, unitprice double, customerid string, country string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+        got = conform_legacy(legacy)[0].collect()[0]["invoice_date"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == dt.datetime(2011, 3, 27, 1, 30)
