@@ -279,9 +279,10 @@ def predicted_clv(x: Column, t_x: Column, T: Column, m: Column, bg: BetaGeoParam
     return value * total
 
 
-# Parameter estimates used for scoring with fixed models (weeks).
-REFERENCE_BG = BetaGeoParams(r=0.243, alpha=4.414, a=0.793, b=2.426)
-REFERENCE_GG = GammaGammaParams(p=6.25, q=3.74, v=15.44)
+# Parameter estimates published with the two model papers (CDNOW data, weeks),
+# used for scoring with fixed models.
+PUBLISHED_BG = BetaGeoParams(r=0.243, alpha=4.414, a=0.793, b=2.426)
+PUBLISHED_GG = GammaGammaParams(p=6.25, q=3.74, v=15.44)
 
 
 def params_frame(spark, params) -> DataFrame:
@@ -331,7 +332,7 @@ def fit_gamma_gamma_job(spark, data_dir: str, sheet: str = "2010-2011",
 
 
 def expected_purchases_fixed_job(spark, data_dir: str, sheet: str = "2010-2011",
-                                 params: BetaGeoParams = REFERENCE_BG) -> DataFrame:
+                                 params: BetaGeoParams = PUBLISHED_BG) -> DataFrame:
     """Expected purchases in 4 and 12 weeks under given purchase parameters."""
     x, t_x, T, _ = _cols()
     return summary_of(spark, data_dir, sheet)[1].select(
@@ -340,13 +341,13 @@ def expected_purchases_fixed_job(spark, data_dir: str, sheet: str = "2010-2011",
 
 
 def purchase_count_calibration_job(spark, data_dir: str, sheet: str = "2010-2011",
-                                   params: BetaGeoParams = REFERENCE_BG) -> DataFrame:
+                                   params: BetaGeoParams = PUBLISHED_BG) -> DataFrame:
     """Observed against expected customers per purchase count."""
     return frequency_calibration(summary_of(spark, data_dir, sheet)[1], params)
 
 
 def expected_order_value_fixed_job(spark, data_dir: str, sheet: str = "2010-2011",
-                                   params: GammaGammaParams = REFERENCE_GG) -> DataFrame:
+                                   params: GammaGammaParams = PUBLISHED_GG) -> DataFrame:
     """Expected spend per order under given spend parameters, beside the mean."""
     x, _, _, m = _cols()
     return summary_of(spark, data_dir, sheet)[1].select(
@@ -357,7 +358,7 @@ def predicted_clv_fixed_job(spark, data_dir: str, sheet: str = "2010-2011",
                             months: int = 6, discount: float = 0.01) -> DataFrame:
     """Six-month discounted value under given parameters."""
     return summary_of(spark, data_dir, sheet)[1].select(
-        "customer_id", predicted_clv(*_cols(), REFERENCE_BG, REFERENCE_GG, months, discount)
+        "customer_id", predicted_clv(*_cols(), PUBLISHED_BG, PUBLISHED_GG, months, discount)
         .alias("clv"))
 
 

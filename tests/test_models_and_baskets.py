@@ -32,7 +32,7 @@ SCORING = [  # x, t_x, T, m, E(4), E(39), order value, 6-month value
 def test_scoring_with_fixed_parameters(spark):
     df = spark.createDataFrame([r[:4] for r in SCORING], "x long, t_x double, T double, m double")
     x, t_x, T, m = F.col("x"), F.col("t_x"), F.col("T"), F.col("m")
-    bg, gg = lifetime.REFERENCE_BG, lifetime.REFERENCE_GG
+    bg, gg = lifetime.PUBLISHED_BG, lifetime.PUBLISHED_GG
     out = df.select(lifetime.expected_purchases(x, t_x, T, 4, bg),
                     lifetime.expected_purchases(x, t_x, T, 39, bg),
                     lifetime.expected_order_value(x, m, gg),
@@ -43,7 +43,7 @@ def test_scoring_with_fixed_parameters(spark):
 
 
 def test_purchase_count_probabilities(spark):
-    probs = lifetime.purchase_count_probabilities(F.lit(38.86), lifetime.REFERENCE_BG, 7)
+    probs = lifetime.purchase_count_probabilities(F.lit(38.86), lifetime.PUBLISHED_BG, 7)
     got = spark.range(1).select(*probs).collect()[0]
     assert got[0] == pytest.approx(0.574237, abs=1e-6)
     assert got[1] == pytest.approx(0.199324, abs=1e-6)
