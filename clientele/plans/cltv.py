@@ -103,8 +103,8 @@ def customer_totals_job(spark, data_dir: str, sheet: str = "2010-2011") -> DataF
 
 
 def _metrics(spark, data_dir, sheet):
-    from clientele.plans.rfm import _rfm_chain
-    return _rfm_chain(spark, data_dir, sheet)[1]
+    from clientele.plans.rfm import metrics_of
+    return metrics_of(spark, data_dir, sheet)[1]
 
 
 def repeat_rate_job(spark, data_dir: str, sheet: str = "2010-2011") -> DataFrame:

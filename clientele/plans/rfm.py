@@ -167,7 +167,9 @@ def rfm_grid(scores: DataFrame, row: str = "recency_score", col: str = "frequenc
 # Jobs over a data folder.
 # ---------------------------------------------------------------------------
 
-def _rfm_chain(spark, data_dir, sheet, rank_frequency=True, frequency="invoices"):
+def metrics_of(spark, data_dir: str, sheet: str = "2010-2011",
+               frequency: str = "invoices") -> tuple[DataFrame, DataFrame]:
+    """(prepared lines, RFM metrics) of one sheet."""
     from clientele.plans.lines import prepared_lines
     lines = prepared_lines(spark, data_dir, sheet)
     metrics = rfm_metrics(lines, frequency=frequency)
@@ -183,12 +185,12 @@ def rfm_metrics_job(spark, data_dir: str, sheet: str = "2010-2011",
 
 def rfm_scores_job(spark, data_dir: str, sheet: str = "2010-2011") -> DataFrame:
     """Quintile scores and the three-digit RFM code per customer."""
-    return rfm_scores(_rfm_chain(spark, data_dir, sheet)[1])
+    return rfm_scores(metrics_of(spark, data_dir, sheet)[1])
 
 
 def segments_of(spark, data_dir: str, sheet: str = "2010-2011") -> tuple[DataFrame, DataFrame]:
     """(prepared lines, customer segments) of one sheet; the segments are persisted."""
-    lines, metrics = _rfm_chain(spark, data_dir, sheet)
+    lines, metrics = metrics_of(spark, data_dir, sheet)
     segs = rfm_segments(rfm_scores(metrics)).persist(StorageLevel.MEMORY_AND_DISK)
     return lines, segs
 
@@ -205,13 +207,13 @@ def rfm_segment_profile_job(spark, data_dir: str, sheet: str = "2010-2011") -> D
 
 def rfm_grid_job(spark, data_dir: str, sheet: str = "2010-2011") -> DataFrame:
     """Mean monetary value with a 95% interval per R×F score cell."""
-    return rfm_grid(rfm_scores(_rfm_chain(spark, data_dir, sheet)[1]))
+    return rfm_grid(rfm_scores(metrics_of(spark, data_dir, sheet)[1]))
 
 
 def rfm_code_members_job(spark, data_dir: str, code: str = "555",
                          sheet: str = "2010-2011") -> DataFrame:
     """Customers whose RFM code equals ``code``."""
-    scores = rfm_scores(_rfm_chain(spark, data_dir, sheet)[1])
+    scores = rfm_scores(metrics_of(spark, data_dir, sheet)[1])
     return segment_members(scores, code=code).select("customer_id", "recency", "frequency",
                                                      "monetary")
 
@@ -247,7 +249,7 @@ def monetary_histogram_job(spark, data_dir: str, bins: int = 10,
                            sheet: str = "2010-2011") -> DataFrame:
     """Equal-width histogram of customer monetary value."""
     from clientele.operators.profiling import histogram
-    return histogram(_rfm_chain(spark, data_dir, sheet)[1], "monetary", bins)
+    return histogram(metrics_of(spark, data_dir, sheet)[1], "monetary", bins)
 
 
 def segment_box_stats_job(spark, data_dir: str, sheet: str = "2010-2011") -> DataFrame:
@@ -287,7 +289,7 @@ def top_customers(metrics: DataFrame, k: int = 10) -> DataFrame:
 
 def top_customers_job(spark, data_dir: str, k: int = 10, sheet: str = "2010-2011") -> DataFrame:
     """The k customers with the highest monetary value."""
-    return top_customers(_rfm_chain(spark, data_dir, sheet)[1], k)
+    return top_customers(metrics_of(spark, data_dir, sheet)[1], k)
 
 
 def flag_top_fraction(df: DataFrame, value: str, key: str, p: float = 0.2,
@@ -317,7 +319,7 @@ def value_concentration(df: DataFrame, value: str, key: str, p: float = 0.2) ->
 def value_concentration_job(spark, data_dir: str, p: float = 0.2,
                             sheet: str = "2010-2011") -> DataFrame:
     """Share of total monetary value held by the top p of customers."""
-    metrics = _rfm_chain(spark, data_dir, sheet)[1].persist(StorageLevel.MEMORY_AND_DISK)
+    metrics = metrics_of(spark, data_dir, sheet)[1].persist(StorageLevel.MEMORY_AND_DISK)
     return value_concentration(metrics, "monetary", "customer_id", p)
 
 
@@ -338,7 +340,7 @@ def minmax_scale(df: DataFrame, column: str, out: str, lo: float = 1.0, hi: floa
 
 def scaled_monetary_job(spark, data_dir: str, sheet: str = "2010-2011") -> DataFrame:
     """Monetary value rescaled onto 1..100."""
-    metrics = _rfm_chain(spark, data_dir, sheet)[1].persist(StorageLevel.MEMORY_AND_DISK)
+    metrics = metrics_of(spark, data_dir, sheet)[1].persist(StorageLevel.MEMORY_AND_DISK)
     return minmax_scale(metrics, "monetary", "scaled").select("customer_id", "monetary", "scaled")
 
 
