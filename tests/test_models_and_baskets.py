@@ -206,3 +206,58 @@ def test_all_null_values_give_no_edges(spark):
     from clientele.operators.ordering import quantile_edges
     df = spark.createDataFrame([(1, None), (2, None)], "k long, v double")
     assert quantile_edges(df, "v", 4) == {}
+
+
+def _apriori(basket_sets, min_count):
+    """Level-wise frequent itemsets, for checking on real baskets."""
+    counts = {}
+    for b in basket_sets:
+        for i in b:
+            counts[(i,)] = counts.get((i,), 0) + 1
+    level = {k: v for k, v in counts.items() if v >= min_count}
+    frequent = dict(level)
+    k = 1
+    while level:
+        k += 1
+        items = sorted({i for s in level for i in s})
+        cands = set()
+        for s in level:
+            for i in items:
+                if i > s[-1]:
+                    c = s + (i,)
+                    if all(c[:j] + c[j + 1:] in level for j in range(k)):
+                        cands.add(c)
+        cand_counts = dict.fromkeys(cands, 0)
+        for b in basket_sets:
+            for c in cands:
+                if b.issuperset(c):
+                    cand_counts[c] += 1
+        level = {c: v for c, v in cand_counts.items() if v >= min_count}
+        frequent.update(level)
+    return frequent
+
+
+def test_country_rules_match_apriori(spark):
+    import os
+    from clientele.operators.ordering import exact_min_count
+    from clientele.plans.lines import prepared_lines
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    lines = prepared_lines(spark, data).where(F.col("country") == "Germany")
+    basket_sets = [frozenset(r["items"]) for r in baskets.baskets(lines).collect()]
+    n = len(basket_sets)
+    frequent = _apriori(basket_sets, exact_min_count(0.01, n))
+    want = {}
+    for s, c in frequent.items():
+        for k in range(1, len(s)):
+            for ante in itertools.combinations(s, k):
+                cons = tuple(x for x in s if x not in ante)
+                conf = c / frequent[ante]
+                want[(ante, cons)] = (c / n, conf / (frequent[cons] / n))
+    got = baskets.country_basket_rules_job(spark, data).collect()
+    assert {(tuple(r["antecedents"]), tuple(r["consequents"])) for r in got} == set(want)
+    for r in got:
+        support, lift = want[(tuple(r["antecedents"]), tuple(r["consequents"]))]
+        assert r["support"] == pytest.approx(support) and r["lift"] == pytest.approx(lift)
+    ordered = sorted(got, key=lambda r: (-r["lift"], -r["support"], ",".join(r["antecedents"]),
+                                         ",".join(r["consequents"])))
+    assert [r["rank"] for r in ordered] == list(range(1, len(got) + 1))
