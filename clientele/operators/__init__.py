@@ -1,0 +1,2 @@
+"""Reusable DataFrame operators: cleaning, exact distributed ordering, profiling,
+sales aggregates and the batched model-fitting driver."""

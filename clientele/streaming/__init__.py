@@ -1,0 +1 @@
+"""Incremental jobs over invoice lines read as a Structured Streaming source."""
