@@ -156,23 +156,34 @@ def _latest_version(spark: SparkSession, path: str, before: int,
     return target.where(F.col(BATCH) == F.lit(latest)).select(*columns)
 
 
+def flag_new_pairs(kept: DataFrame) -> DataFrame:
+    """Every line flagged ``_new_pair`` false, plus one extra row flagged true for each
+    (customer, invoice) pair the stream has not seen before.
+
+    The second branch is Spark's stateful streaming de-duplication: seen pairs live
+    in the checkpointed state store, so checking a batch costs lookups for that
+    batch's keys only, and keys are shuffled on both columns, so a hot customer is
+    spread over many tasks.
+    """
+    lines = kept.withColumn("_new_pair", F.lit(False))
+    firsts = kept.dropDuplicates(["customer_id", "invoice"]).withColumn("_new_pair", F.lit(True))
+    return lines.unionByName(firsts)
+
+
 def customer_upsert_handler(spark: SparkSession, state: str) -> Callable[[DataFrame, int], None]:
     """Batch handler: merge the batch into the customer table by customer_id.
 
-    Version ``batch_id`` of the table is built from the latest earlier version and
-    this batch, so a replayed batch rebuilds the same version. Distinct invoices
-    are counted exactly across batches by keeping the (customer, invoice) pairs.
+    The batch carries its lines and its first-seen (customer, invoice) pairs (see
+    :func:`flag_new_pairs`). Version ``batch_id`` of the table is built from the
+    latest earlier version and this batch, so a replayed batch rebuilds the same
+    version.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kept = kept_lines(batch).where(F.col("customer_id").isNotNull()).persist()
-        pairs = kept.select("customer_id", "invoice").distinct()
-        _write_batch(pairs, f"{state}/pairs", batch_id)
-        seen = _read_state(spark, f"{state}/pairs", batch_id)
-        new_pairs = pairs if seen is None else pairs.join(
-            seen.select("customer_id", "invoice"), ["customer_id", "invoice"], "left_anti")
-        fresh_inv = new_pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_new_inv"))
-        agg = kept.groupBy("customer_id").agg(
+        batch = batch.persist()
+        fresh_inv = batch.where(F.col("_new_pair")).groupBy("customer_id").agg(
+            F.count(F.lit(1)).alias("_new_inv"))
+        agg = batch.where(~F.col("_new_pair")).groupBy("customer_id").agg(
             F.min("invoice_date").alias("_first"), F.max("invoice_date").alias("_last"),
             F.count(F.lit(1)).alias("_lines"), F.sum("total_price").alias("_rev"))
         delta = agg.join(fresh_inv, "customer_id", "left")
@@ -195,7 +206,7 @@ def customer_upsert_handler(spark: SparkSession, state: str) -> Callable[[DataFr
                 .cast("bigint").alias("n_lines"),
                 (F.coalesce("revenue", F.lit(0.0)) + F.coalesce("_rev", F.lit(0.0))).alias("revenue"))
         _write_batch(merged, f"{state}/customers", batch_id)
-        kept.unpersist()
+        batch.unpersist()
 
     return handle
 
@@ -203,7 +214,9 @@ def customer_upsert_handler(spark: SparkSession, state: str) -> Callable[[DataFr
 def stream_customer_upsert(spark: SparkSession, source: str, state: str,
                            sheet: str | None = "2010-2011") -> DataFrame:
     """Run the upsert stream over what has arrived; return the current customer table."""
-    run_stream(read_lines_stream(spark, source, sheet), customer_upsert_handler(spark, state),
+    kept = kept_lines(read_lines_stream(spark, source, sheet)).where(
+        F.col("customer_id").isNotNull())
+    run_stream(flag_new_pairs(kept), customer_upsert_handler(spark, state),
                f"{state}/_checkpoint")
     current = _latest_version(spark, f"{state}/customers", 1 << 62, CUSTOMER_COLUMNS)
     if current is None:

@@ -79,8 +79,12 @@ def test_stream_restart_matches_batch(spark, source):
 def test_replayed_batch_is_idempotent(spark, source):
     out, parts = source
     state = tempfile.mkdtemp(prefix="st-replay-")
-    batch = spark.createDataFrame(parts[0]).select(*read_sheet_lines(
+    lines = spark.createDataFrame(parts[0]).select(*read_sheet_lines(
         spark, sf_dir("sf0.01")).columns, "sheet").where(F.col("sheet") == "2010-2011").drop("sheet")
+    kept = with_line_total(filter_lines(lines))
+    batch = (kept.withColumn("_new_pair", F.lit(False))
+             .unionByName(kept.dropDuplicates(["customer_id", "invoice"])
+                          .withColumn("_new_pair", F.lit(True))))
     handle = incremental.customer_upsert_handler(spark, state)
     handle(batch, 0)
     first = _sorted(incremental._latest_version(spark, f"{state}/customers", 1 << 62,
