@@ -1,13 +1,13 @@
 """Incremental jobs over invoice lines arriving as a stream.
 
 Each job is a Structured Streaming query whose micro-batches are handled with
-``foreachBatch``. A batch writes its compact partial results under its own batch
-id (overwriting only that batch's partition), so a batch replayed after a
-failure or restart rewrites exactly what it wrote before: together with the
-stream checkpoint (source offsets) nothing is lost or counted twice. Current
-results are derived from that compact state, which is far smaller than the
-lines (distinct pairs per day, per customer or per month), and lines are
-accepted however late they arrive, because no state is ever finalised.
+``foreachBatch``. A batch writes its results under its own batch id (overwriting
+only that batch's partition), so a batch replayed after a failure or restart
+rewrites exactly what it wrote before: together with the stream checkpoint
+(source offsets and state) nothing is lost or counted twice. Distinct counts
+that span batches use Spark's stateful streaming de-duplication, which flags
+the first occurrence of a key in the stream; lines are accepted however late
+they arrive, because no state is ever finalised.
 """
 
 from __future__ import annotations
@@ -77,56 +77,67 @@ def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
 # Daily sales.
 # ---------------------------------------------------------------------------
 
+DAY_COLUMNS = ["sale_date", "n_invoices", "n_products", "units", "revenue"]
+
+
+def flag_new_day_pairs(kept: DataFrame) -> DataFrame:
+    """Every line tagged ``_kind`` 'line', plus one row tagged 'invoice' for each
+    (day, invoice) pair and one tagged 'product' for each (day, product) pair the
+    stream has not seen before (stateful streaming de-duplication)."""
+    dated = kept.withColumn("sale_date", F.to_date("invoice_date"))
+    cols = ["sale_date", "invoice", "stock_code", "quantity", "total_price"]
+    lines = dated.select(*cols, F.lit("line").alias("_kind"))
+    invoices = dated.dropDuplicates(["sale_date", "invoice"]).select(
+        *cols, F.lit("invoice").alias("_kind"))
+    products = dated.dropDuplicates(["sale_date", "stock_code"]).select(
+        *cols, F.lit("product").alias("_kind"))
+    return lines.unionByName(invoices).unionByName(products)
+
+
 def daily_sales_handler(spark: SparkSession, state: str) -> Callable[[DataFrame, int], None]:
-    """Batch handler: store day partials, then refresh the touched days."""
+    """Batch handler: add the batch's per-day delta to the latest day table.
+
+    New distinct invoices and products per day come flagged from the stream, so a
+    batch never re-reads earlier batches. Version ``batch_id`` is built from the
+    latest earlier version, so a replayed batch rebuilds the same version.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kept = kept_lines(batch).withColumn("sale_date", F.to_date("invoice_date")) \
-            .persist()
-        _write_batch(kept.select("sale_date", "invoice").distinct(), f"{state}/day_invoices",
-                     batch_id)
-        _write_batch(kept.select("sale_date", "stock_code").distinct(), f"{state}/day_products",
-                     batch_id)
-        _write_batch(kept.groupBy("sale_date").agg(F.sum("quantity").alias("units"),
-                                                   F.sum("total_price").alias("revenue")),
-                     f"{state}/day_sums", batch_id)
-        touched = kept.select("sale_date").distinct()
-        fresh = daily_table(spark, state, touched, batch_id + 1)
+        line = F.col("_kind") == "line"
+        delta = batch.groupBy("sale_date").agg(
+            F.count_if(F.col("_kind") == "invoice").alias("_inv"),
+            F.count_if(F.col("_kind") == "product").alias("_prod"),
+            F.sum(F.when(line, F.col("quantity"))).alias("_units"),
+            F.sum(F.when(line, F.col("total_price"))).alias("_rev"))
         old = _latest_version(spark, f"{state}/days", batch_id, DAY_COLUMNS)
-        current = fresh if old is None else old.join(touched, "sale_date", "left_anti") \
-            .unionByName(fresh)
-        _write_batch(current, f"{state}/days", batch_id)
-        kept.unpersist()
-
-    return handle
-
+        if old is None:
+            current = delta.select("sale_date", F.col("_inv").alias("n_invoices"),
+                                   F.col("_prod").alias("n_products"),
+                                   F.col("_units").alias("units"), F.col("_rev").alias("revenue"))
+        else:
+            j = old.join(delta, "sale_date", "full_outer")
 
-DAY_COLUMNS = ["sale_date", "n_invoices", "n_products", "units", "revenue"]
+            def plus(a, b, zero):
+                return F.coalesce(a, F.lit(zero)) + F.coalesce(b, F.lit(zero))
 
+            current = j.select(
+                "sale_date",
+                plus(F.col("n_invoices"), F.col("_inv"), 0).cast("bigint").alias("n_invoices"),
+                plus(F.col("n_products"), F.col("_prod"), 0).cast("bigint").alias("n_products"),
+                plus(F.col("units"), F.col("_units"), 0.0).alias("units"),
+                plus(F.col("revenue"), F.col("_rev"), 0.0).alias("revenue"))
+        _write_batch(current.select(
+            "sale_date", F.col("n_invoices").cast("bigint"), F.col("n_products").cast("bigint"),
+            "units", "revenue"), f"{state}/days", batch_id)
 
-def daily_table(spark: SparkSession, state: str, days: DataFrame | None = None,
-                upto: int | None = None) -> DataFrame:
-    """Day table from the stored partials of batches before ``upto`` (optionally only
-    the ``days`` given as a one-column frame; a semi join keeps it distributed)."""
-    inv = _read_state(spark, f"{state}/day_invoices", upto)
-    prod = _read_state(spark, f"{state}/day_products", upto)
-    sums = _read_state(spark, f"{state}/day_sums", upto)
-    if days is not None:
-        inv, prod, sums = (t.join(days, "sale_date", "left_semi") for t in (inv, prod, sums))
-    n_inv = inv.select("sale_date", "invoice").distinct().groupBy("sale_date").agg(
-        F.count(F.lit(1)).alias("n_invoices"))
-    n_prod = prod.select("sale_date", "stock_code").distinct().groupBy("sale_date").agg(
-        F.count(F.lit(1)).alias("n_products"))
-    total = sums.groupBy("sale_date").agg(F.sum("units").alias("units"),
-                                          F.sum("revenue").alias("revenue"))
-    return (n_inv.join(n_prod, "sale_date").join(total, "sale_date")
-            .select("sale_date", "n_invoices", "n_products", "units", "revenue"))
+    return handle
 
 
 def stream_daily_sales(spark: SparkSession, source: str, state: str,
                        sheet: str | None = "2010-2011") -> DataFrame:
     """Run the daily-sales stream over what has arrived; return the day table."""
-    run_stream(read_lines_stream(spark, source, sheet), daily_sales_handler(spark, state),
+    kept = kept_lines(read_lines_stream(spark, source, sheet))
+    run_stream(flag_new_day_pairs(kept), daily_sales_handler(spark, state),
                f"{state}/_checkpoint")
     current = _latest_version(spark, f"{state}/days", 1 << 62, DAY_COLUMNS)
     if current is None:
