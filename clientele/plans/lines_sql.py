@@ -137,3 +137,24 @@ SELECT customer_id, min(invoice_date) AS first_purchase, max(invoice_date) AS la
        sum(quantity * price) AS revenue
 FROM kept_rows GROUP BY customer_id
 """
+
+# Profile of every invoice_lines column; Spark's type names are stated per column.
+_PROFILE_TYPES = [("invoice", "string"), ("stock_code", "string"), ("description", "string"),
+                  ("quantity", "double"), ("invoice_date", "timestamp_ntz"), ("price", "double"),
+                  ("customer_id", "bigint"), ("country", "string"), ("sheet", "string")]
+_NUMERIC = {"quantity", "price", "customer_id"}
+
+
+def _profile_row(column: str, type_name: str) -> str:
+    if column in _NUMERIC:
+        qs = ", ".join(f"quantile_cont(CAST({column} AS DOUBLE), {p})"
+                       for p in ("0.0", "0.05", "0.5", "0.95", "0.99", "1.0"))
+    else:
+        qs = ", ".join(["CAST(NULL AS DOUBLE)"] * 6)
+    return (f"SELECT '{column}' AS column_name, '{type_name}' AS data_type, count(*) AS n_rows, "
+            f"count(*) - count({column}) AS n_nulls, {qs} FROM invoice_lines")
+
+
+PROFILE_LINES_SQL = (
+    "SELECT * FROM (\n" + "\nUNION ALL\n".join(_profile_row(c, t) for c, t in _PROFILE_TYPES)
+    + "\n) t(column_name, data_type, n_rows, n_nulls, q00, q05, q50, q95, q99, q100)")

@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clientele.plans import baskets, cltv, crm, lifetime, rfm
 from conftest import sf_dir
@@ -83,3 +84,17 @@ def test_tier_products_come_from_the_best_rule(spark, data):
                                               ",".join(r["consequents"])))
         assert p["product"] == min(best["consequents"])
         assert p["lift"] == pytest.approx(best["lift"])
+
+
+def test_recommendations_follow_tiers_and_products(spark, data):
+    from clientele.plans.lines import prepared_lines
+    recs = {r["customer_id"]: r for r in baskets.segment_recommendations_job(spark, data).collect()}
+    buyers = {r[0] for r in prepared_lines(spark, data).where(F.col("country") == "Germany")
+              .select("customer_id").distinct().collect()}
+    assert recs.keys() == buyers
+    tiers = {r["customer_id"]: r["cltv_p_segment"]
+             for r in lifetime.predicted_clv_tiers_job(spark, data).collect()}
+    products = {r["tier"]: r["product"] for r in baskets.tier_products_job(spark, data).collect()}
+    for c, r in recs.items():
+        assert r["cltv_p_segment"] == tiers.get(c)
+        assert r["recommended_product"] == products.get(r["cltv_p_segment"])

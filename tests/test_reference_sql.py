@@ -12,6 +12,7 @@ from conftest import assert_same_rows, duck, sf_dir
 
 CASES = {
     "load_sheet_lines": (lines.load_sheet_lines_job, lines_sql.LOAD_SHEET_LINES_SQL),
+    "profile_lines": (lines.profile_lines_job, lines_sql.PROFILE_LINES_SQL),
     "conform_legacy_lines": (lines.conform_legacy_lines_job, lines_sql.CONFORM_LEGACY_LINES_SQL),
     "drop_null_lines": (lines.drop_null_lines_job, lines_sql.DROP_NULL_LINES_SQL),
     "drop_cancelled_lines": (lines.drop_cancelled_lines_job, lines_sql.DROP_CANCELLED_LINES_SQL),
