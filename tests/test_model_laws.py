@@ -98,3 +98,15 @@ def test_recommendations_follow_tiers_and_products(spark, data):
     for c, r in recs.items():
         assert r["cltv_p_segment"] == tiers.get(c)
         assert r["recommended_product"] == products.get(r["cltv_p_segment"])
+
+
+def test_published_table_is_the_customer_table_keyed_by_customer_id(spark, data):
+    import tempfile
+    target = tempfile.mkdtemp(prefix="published-")
+    published = crm.publish_customer_table_job(spark, data, path=f"{target}/customers")
+    assert published.columns[0] == "CustomerID"
+    assert "customer_id" not in published.columns
+    table = crm.crm_customer_table_job(spark, data)
+    got = {r["CustomerID"]: (r["rfm_segment"], r["cltv_c_segment"]) for r in published.collect()}
+    want = {r["customer_id"]: (r["rfm_segment"], r["cltv_c_segment"]) for r in table.collect()}
+    assert got == want
