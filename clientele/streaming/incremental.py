@@ -241,15 +241,20 @@ def stream_customer_upsert(spark: SparkSession, source: str, state: str,
 # Cohort activity.
 # ---------------------------------------------------------------------------
 
+def first_customer_months(lines: DataFrame) -> DataFrame:
+    """(customer, order month) pairs the stream has not seen before (stateful streaming
+    de-duplication), so each pair is stored once however many lines repeat it."""
+    return (lines.where(F.col("customer_id").isNotNull())
+            .select("customer_id", month_start(F.col("invoice_date")).alias("order_month"))
+            .dropDuplicates(["customer_id", "order_month"]))
+
+
 def cohort_handler(spark: SparkSession, state: str) -> Callable[[DataFrame, int], None]:
-    """Batch handler: store the batch's distinct (customer, month) pairs and refresh
-    the retention table from all pairs, so an early late line can move a cohort."""
+    """Batch handler: store the batch's new (customer, month) pairs and refresh the
+    retention table from all pairs, so an early late line can move a cohort."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pairs = (batch.where(F.col("customer_id").isNotNull())
-                 .select("customer_id", month_start(F.col("invoice_date")).alias("order_month"))
-                 .distinct())
-        _write_batch(pairs, f"{state}/months", batch_id)
+        _write_batch(batch.select("customer_id", "order_month"), f"{state}/months", batch_id)
         cohort_table(spark, state).write.mode("overwrite").parquet(f"{state}/retention")
 
     return handle
@@ -258,7 +263,7 @@ def cohort_handler(spark: SparkSession, state: str) -> Callable[[DataFrame, int]
 def cohort_table(spark: SparkSession, state: str) -> DataFrame:
     """Retention from the stored (customer, month) pairs."""
     from clientele.functions.dates import month_offset
-    pairs = spark.read.parquet(f"{state}/months").select("customer_id", "order_month").distinct()
+    pairs = spark.read.parquet(f"{state}/months").select("customer_id", "order_month")
     firsts = pairs.groupBy("customer_id").agg(F.min("order_month").alias("cohort"))
     activity = (pairs.join(firsts, "customer_id").groupBy("cohort", "order_month")
                 .agg(F.count(F.lit(1)).alias("n_customers"))
@@ -269,8 +274,8 @@ def cohort_table(spark: SparkSession, state: str) -> DataFrame:
 def stream_cohort_activity(spark: SparkSession, source: str, state: str,
                            sheet: str | None = "2010-2011") -> DataFrame:
     """Run the cohort stream over what has arrived; return the retention table."""
-    run_stream(read_lines_stream(spark, source, sheet), cohort_handler(spark, state),
-               f"{state}/_checkpoint")
+    run_stream(first_customer_months(read_lines_stream(spark, source, sheet)),
+               cohort_handler(spark, state), f"{state}/_checkpoint")
     return spark.read.parquet(f"{state}/retention")
 
 
