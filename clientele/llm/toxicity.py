@@ -50,31 +50,30 @@ def learn_lexicon(labelled: DataFrame, most_terms: int = MOST_TERMS) -> list[str
     that still covers nearly the same texts is kept.
     """
     texts = labelled.where("text is not null and toxic is not null")
-    once = texts.groupBy(F.xxhash64("text").alias("draw")).agg(F.max("toxic").alias("toxic"),
-                                                              F.min("text").alias("text"))
-
+    toxic = texts.where("toxic = 1").groupBy(F.xxhash64("text").alias("draw")).agg(F.min("text").alias("text"))
+    clean = texts.where("toxic <> 1")
+    n_toxic, n_clean = toxic.count(), clean.count()
+    least = max(LEAST_DOCS, LEAST_SHARE * n_toxic)
+    common = {r["term"]: r["n"] for r in _term_counts(toxic, None).where(F.col("n") >= least).collect()}
+    elsewhere = {r["term"]: r["n"] for r in _term_counts(clean, frozenset(common)).collect()}
+    least_odds = min(LEAST_ODDS, n_clean + 1)
+    found = {term: n for term, n in common.items()
+             if (n / n_toxic) * (n_clean + 1) >= least_odds * (elsewhere.get(term, 0) + 0.1)}
+    best = sorted(found, key=lambda term: (-found[term], term))[:most_terms]
+    return sorted(_longest({term: found[term] for term in best}))
+
+
+def _term_counts(texts: DataFrame, only: frozenset[str] | None) -> DataFrame:
+    """In how many texts each term occurs, for the terms in ``only`` or for all."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seen = {0: Counter(), 1: Counter()}
-            for text, toxic in zip(batch["text"], batch["toxic"]):
-                seen[int(toxic == 1)].update(terms(text))
-                seen[int(toxic == 1)][""] += 1
-            words = list(seen[0].keys() | seen[1].keys())
-            yield pd.DataFrame({"term": words, "clean": [seen[0][w] for w in words],
-                                "toxic": [seen[1][w] for w in words]})
-
-    counts = stored(once.select("text", "toxic").mapInPandas(count, "term string, clean long, toxic long")
-                    .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-                    .where("toxic > 1 or term = ''"), "toxic-terms")
-    total = counts.where("term = ''").first()
-    if total is None or not total["toxic"]:
-        return []
-    odds = (F.col("toxic") / total["toxic"]) / ((F.col("clean") + 0.1) / (total["clean"] + 1))
-    least = max(LEAST_DOCS, LEAST_SHARE * total["toxic"])
-    found = {r["term"]: r["toxic"] for r in counts.where(
-        (F.col("term") != "") & (F.col("toxic") >= least) & (odds >= min(LEAST_ODDS, total["clean"] + 1)))
-        .orderBy(F.col("toxic").desc(), "term").limit(most_terms).collect()}
-    return sorted(_longest(found))
+            seen: Counter = Counter()
+            for text in batch["text"]:
+                seen.update(terms(text) if only is None else terms(text) & only)
+            yield pd.DataFrame({"term": list(seen.keys()), "n": list(seen.values())})
+
+    counted = texts.select("text").mapInPandas(count, "term string, n long")
+    return counted.groupBy("term").agg(F.sum("n").alias("n"))
 
 
 def _longest(found: dict[str, int]) -> set[str]:
@@ -97,8 +96,10 @@ class Lexicon:
         stems = {t[:-1] for t in known if t[-1] == "*"}
         self.stems = {n: {s for s in stems if len(s) == n} for n in {len(s) for s in stems}}
         fuzzy = [w for w in self.words if len(w) >= FUZZY_LETTERS]
-        # One edit leaves the first two or the last two letters of a word untouched.
-        self.heads, self.tails = {w[:2] for w in fuzzy}, {w[-2:] for w in fuzzy}
+        # One edit leaves one half of a term untouched.
+        self.halves = {(size, half) for w in fuzzy for size in range(len(w) - 1, len(w) + 2)
+                       for half in ("^" + w[:len(w) // 2], w[len(w) // 2:] + "$")}
+        self.half_sizes = sorted({len(half) - 1 for _, half in self.halves})
         self.trie: dict = {}
         for word in fuzzy:
             node = self.trie
@@ -133,7 +134,8 @@ class Lexicon:
         if found is None:
             if word in self.words or any(word[:n] in stems for n, stems in self.stems.items()):
                 found = 1
-            elif len(word) >= FUZZY_LETTERS - 1 and (word[:2] in self.heads or word[-2:] in self.tails):
+            elif any((len(word), "^" + word[:n]) in self.halves or (len(word), word[-n:] + "$") in self.halves
+                     for n in self.half_sizes):
                 found = 2 if self.near(word) else 0
             else:
                 found = 0

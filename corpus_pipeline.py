@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clientele.llm import decontamination, mixing, simhash, toxicity
+from clientele.llm import decontamination, mixing, simhash, substrings, toxicity
 from clientele.llm.common import stored, table
 
 
@@ -18,6 +18,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return simhash.one_of_each_group(docs)
 
 
+def cut_repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Cut passages of 100 bytes and more that an earlier document, or the same one, already has."""
+    return substrings.without_repeats(docs)
+
+
 def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats benchmark items."""
     return decontamination.without_benchmark(docs, table(spark, data_dir, "benchmark"))
@@ -31,6 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 STAGES = [
     ("toxicity", drop_toxic),
     ("near duplicates", drop_near_duplicates),
+    ("repeated text", cut_repeated_text),
     ("benchmark decontamination", drop_benchmark),
     ("source mixing", mix_sources),
 ]

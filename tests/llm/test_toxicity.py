@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from clientele.llm import toxicity
 from clientele.llm.common import table
 
@@ -15,7 +17,8 @@ def distance(a: str, b: str) -> int:
     return row[-1]
 
 
-def test_held_out_labels(spark, data_dir):
+def test_held_out_labels(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = {r.doc_id: r.toxic for r in table(spark, data_dir, "labels").collect()}
     rows = toxicity.toxicity_job(spark, data_dir).collect()
     assert len(rows) == table(spark, data_dir, "documents").count()
