@@ -5,26 +5,23 @@ matrix. Frequent itemsets come from Spark MLlib's parallel FP-Growth, run at a
 threshold just below the exact integer minimum count and then filtered on that
 count, so "support >= min_support" holds in exact arithmetic. MLlib's own rule
 generator keeps single-item consequents only; here every split of an itemset
-into antecedent and consequent is generated with array functions (one bitmask
-per split) and the part supports are looked up with two equi-joins.
+into antecedent and consequent is a pair of numbers: each itemset has a key, the
+exclusive or of its items' hashes, so that the keys of all its subsets follow by
+doubling and both halves of a rule are looked up by number. Item arrays and text
+order belong to the itemsets, of which there are far fewer than rules.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientele.operators.ordering import exact_min_count, with_positions
+from clientele.session import output_dir
 
 DEFAULT_MIN_SUPPORT = 0.01
-# Refuse to expand more rules than this; the count is known exactly before expansion.
-DEFAULT_MAX_RULES = 20_000_000
-# Refuse to mine when the frequent itemsets provably exceed this many.
-DEFAULT_MAX_ITEMSETS = 5_000_000
 
 
 def baskets(lines: DataFrame, item: str = "stock_code") -> DataFrame:
@@ -61,12 +58,12 @@ def itemset_lower_bound(b: DataFrame, min_count: int) -> int:
 
 def frequent_itemsets(b: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT,
                       n_baskets: int | None = None, num_partitions: int | None = None,
-                      max_itemsets: int | None = DEFAULT_MAX_ITEMSETS
+                      max_itemsets: int | None = None
                       ) -> tuple[DataFrame, int]:
     """All itemsets contained in at least ``min_support`` of the baskets (empty
     baskets count in the total). Returns (itemsets, n_baskets) with columns
-    itemset, itemset_size, n_baskets, support. Mining is refused, before it starts,
-    when :func:`itemset_lower_bound` already exceeds ``max_itemsets``."""
+    itemset, itemset_size, n_baskets, support. With ``max_itemsets``, mining is refused
+    before it starts if :func:`itemset_lower_bound` exceeds it; the default is no limit."""
     b = b.select("items").persist(StorageLevel.MEMORY_AND_DISK)
     n = b.count() if n_baskets is None else n_baskets
     spark = b.sparkSession
@@ -98,11 +95,61 @@ def rule_count(itemsets: DataFrame) -> int:
     return sum((2 ** int(r[0]) - 2) * int(r[1]) for r in rows)
 
 
-def association_rules(itemsets: DataFrame, max_rules: int | None = DEFAULT_MAX_RULES
-                      ) -> DataFrame:
+def _subset_keys(items: Column) -> Column:
+    """Keys of all subsets of an array of items; bit i of a position stands for item i."""
+    return F.aggregate(
+        items, F.array(F.lit(0).cast("bigint")),
+        lambda keys, item: F.concat(keys, F.transform(keys, lambda k: k.bitwiseXOR(F.xxhash64(item)))))
+
+
+def numbered_itemsets(itemsets: DataFrame) -> DataFrame:
+    """The itemsets with ``key`` and ``text_rank``, their place by comma-joined text."""
+    keyed = (itemsets.withColumn("_text", F.array_join("itemset", ","))
+             .withColumn("key", F.aggregate("itemset", F.lit(0).cast("bigint"),
+                                            lambda k, item: k.bitwiseXOR(F.xxhash64(item)))))
+    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
+    return with_positions(keyed, ["_text", "key"], out="text_rank").drop("_text")
+
+
+def rule_numbers(numbered: DataFrame) -> DataFrame:
+    """Every split of every itemset of size >= 2, as numbers only: the keys and text ranks
+    of both halves and the measures. Mirror rules get the same lift to the last digit."""
+    masks = F.posexplode(_subset_keys(F.col("itemset"))).alias("_mask", "a_key")
+    split = (numbered.where(F.col("itemset_size") >= 2)
+             .select("itemset_size", F.col("key").alias("_union"), F.col("n_baskets").alias("_n_union"),
+                     "support", masks)
+             .where((F.col("_mask") > 0) & (F.col("_mask") < F.expr("shiftleft(1, itemset_size) - 1")))
+             .withColumn("c_key", F.col("_union").bitwiseXOR(F.col("a_key"))))
+    halves = [numbered.select(F.col("key").alias(f"{h}_key"), F.col("text_rank").alias(f"{h}_text"),
+                              F.col("n_baskets").alias(f"_n_{h}"), F.col("support").alias(f"{h}_support"))
+              for h in "ac"]
+    joined = split.join(halves[0], "a_key").join(halves[1], "c_key")
+    n = F.round(F.col("_n_union") / F.col("support"))
+    confidence = F.col("support") / F.col("a_support")
+    return joined.select(
+        "a_key", "c_key", "a_text", "c_text", "a_support", "c_support", "support",
+        confidence.alias("confidence"),
+        (F.col("_n_union") * n / (F.col("_n_a") * F.col("_n_c"))).alias("lift"),
+        (F.col("support") - F.col("a_support") * F.col("c_support")).alias("leverage"),
+        F.when(F.col("_n_union") == F.col("_n_a"), F.lit(float("inf")))
+        .otherwise((F.lit(1.0) - F.col("c_support")) / (F.lit(1.0) - confidence)).alias("conviction"))
+
+
+def with_items(rules: DataFrame, numbered: DataFrame, *extra: str) -> DataFrame:
+    """Rules with their item arrays in place of keys."""
+    ante, cons = (numbered.select(F.col("key").alias(f"{h}_key"), F.col("itemset").alias(name))
+                  for h, name in (("a", "antecedents"), ("c", "consequents")))
+    return rules.join(ante, "a_key").join(cons, "c_key").select(
+        "antecedents", "consequents", F.col("a_support").alias("antecedent_support"),
+        F.col("c_support").alias("consequent_support"), "support", "confidence", "lift",
+        "leverage", "conviction", *extra)
+
+
+def association_rules(itemsets: DataFrame, max_rules: int | None = None) -> DataFrame:
     """Every rule A → C from every itemset of size >= 2 (A, C non-empty, disjoint,
     A ∪ C the itemset), with support, confidence, lift, leverage and conviction
-    (+inf at confidence 1). No confidence threshold."""
+    (+inf at confidence 1). No confidence threshold. With ``max_rules``, more rules
+    than that are refused before they are made; the default is no limit."""
     itemsets = itemsets.persist(StorageLevel.MEMORY_AND_DISK)
     if max_rules is not None:
         n_rules = rule_count(itemsets)
@@ -110,39 +157,37 @@ def association_rules(itemsets: DataFrame, max_rules: int | None = DEFAULT_MAX_R
             raise ValueError(
                 f"the frequent itemsets expand to {n_rules} rules, more than max_rules="
                 f"{max_rules}; raise min_support or max_rules")
-    multi = itemsets.where(F.col("itemset_size") >= 2)
-    masks = F.expr("sequence(1L, shiftleft(1L, itemset_size) - 2L)")
-    split = multi.select("itemset", F.col("n_baskets").alias("_n_union"),
-                         F.col("support"), F.explode(masks).alias("_mask"))
-
-    def part(bit: int):
-        return F.expr(f"filter(itemset, (x, i) -> (shiftright(_mask, i) & 1L) = {bit}L)")
-
-    rules = split.select(part(1).alias("antecedents"), part(0).alias("consequents"),
-                         "_n_union", "support")
-    lookup = itemsets.select("itemset", "n_baskets", "support")
-    ante = lookup.select(F.col("itemset").alias("antecedents"),
-                         F.col("n_baskets").alias("_n_ante"),
-                         F.col("support").alias("antecedent_support"))
-    cons = lookup.select(F.col("itemset").alias("consequents"),
-                         F.col("support").alias("consequent_support"))
-    joined = rules.join(ante, "antecedents", "inner").join(cons, "consequents", "inner")
-    confidence = F.col("support") / F.col("antecedent_support")
-    return joined.select(
-        "antecedents", "consequents", "antecedent_support", "consequent_support", "support",
-        confidence.alias("confidence"),
-        (confidence / F.col("consequent_support")).alias("lift"),
-        (F.col("support") - F.col("antecedent_support") * F.col("consequent_support"))
-        .alias("leverage"),
-        F.when(F.col("_n_union") == F.col("_n_ante"), F.lit(float("inf")))
-        .otherwise((F.lit(1.0) - F.col("consequent_support")) / (F.lit(1.0) - confidence))
-        .alias("conviction"))
+    numbered = numbered_itemsets(itemsets).persist(StorageLevel.MEMORY_AND_DISK)
+    return with_items(rule_numbers(numbered), numbered)
+
 
+def ranked_rules(itemsets: DataFrame) -> DataFrame:
+    """All rules with ``rank`` 1.. by lift and support (descending), then by the
+    antecedents' and the consequents' comma-joined text.
 
-def rule_sort_keys() -> list:
-    """Lift descending, support descending, then antecedents and consequents as
-    comma-joined text ascending."""
-    return [("lift", False), ("support", False), ("_ante_text", True), ("_cons_text", True)]
+    Only numbers are sorted, and rules are written before the sort, which reads its input
+    twice. A row's rank is its place in its partition plus the sizes of those before.
+    """
+    numbered = numbered_itemsets(itemsets.persist(StorageLevel.MEMORY_AND_DISK))
+    spark = itemsets.sparkSession
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        path = output_dir(spark, name)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    numbered = written(numbered, "itemsets")
+    rules = written(rule_numbers(numbered), "rules")
+    in_order = rules.orderBy(F.desc("lift"), F.desc("support"), "a_text", "c_text")
+    rules = written(in_order.withColumn("_row", F.monotonically_increasing_id()), "ranked_rules")
+    part = F.shiftright("_row", 33)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rules.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    place = F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    ranked = rules.withColumn("_part", part).join(sizes, "_part").withColumn(
+        "rank", (F.col("_before") + place + 1).cast("int"))
+    return with_items(ranked, numbered, "rank")
 
 
 def with_rule_text(rules: DataFrame) -> DataFrame:
@@ -150,16 +195,8 @@ def with_rule_text(rules: DataFrame) -> DataFrame:
             .withColumn("_cons_text", F.array_join("consequents", ",")))
 
 
-def rank_rules(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``rank`` 1.. in rule order (a distributed rank, per ``by`` group)."""
-    keyed = with_rule_text(rules).persist(StorageLevel.MEMORY_AND_DISK)
-    ranked = with_positions(keyed, rule_sort_keys(), by=by, out="_rpos")
-    return ranked.withColumn("rank", (F.col("_rpos") + 1).cast("int")) \
-        .drop("_rpos", "_ante_text", "_cons_text")
-
-
 def mine_rules(lines: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT,
-               max_rules: int | None = DEFAULT_MAX_RULES) -> DataFrame:
+               max_rules: int | None = None) -> DataFrame:
     """Baskets, frequent itemsets and every rule of the given lines."""
     sets, _ = frequent_itemsets(baskets(lines), min_support)
     return association_rules(sets, max_rules)
@@ -209,18 +246,18 @@ def frequent_itemsets_job(spark, data_dir: str, sheet: str = "2010-2011",
 
 def association_rules_job(spark, data_dir: str, sheet: str = "2010-2011",
                           min_support: float = DEFAULT_MIN_SUPPORT,
-                          max_rules: int | None = DEFAULT_MAX_RULES) -> DataFrame:
+                          max_rules: int | None = None) -> DataFrame:
     """Every rule of every frequent itemset over all invoices."""
     sets = frequent_itemsets(baskets(_prepared(spark, data_dir, sheet)), min_support)[0]
     return association_rules(sets, max_rules)
 
 
 def country_basket_rules_job(spark, data_dir: str, country: str = "Germany",
-                             sheet: str = "2010-2011", min_support: float = DEFAULT_MIN_SUPPORT,
-                             max_rules: int | None = DEFAULT_MAX_RULES) -> DataFrame:
+                             sheet: str = "2010-2011",
+                             min_support: float = DEFAULT_MIN_SUPPORT) -> DataFrame:
     """Rules over one country's invoices, ranked by lift."""
     lines = _prepared(spark, data_dir, sheet).where(F.col("country") == F.lit(country))
-    return rank_rules(mine_rules(lines, min_support, max_rules))
+    return ranked_rules(frequent_itemsets(baskets(lines), min_support)[0])
 
 
 TIERS = ("A", "B", "C")
@@ -228,12 +265,13 @@ TIERS = ("A", "B", "C")
 
 def tier_rules(lines: DataFrame, tiers: DataFrame, tier_col: str = "cltv_p_segment",
                min_support: float = DEFAULT_MIN_SUPPORT,
-               max_rules: int | None = DEFAULT_MAX_RULES) -> DataFrame:
+               max_rules: int | None = None) -> DataFrame:
     """Rules mined separately within each tier's baskets (supports relative to the
     tier's basket count), with a ``tier`` column."""
     members = tiers.select("customer_id", F.col(tier_col).alias("tier")).where(
         F.col("tier").isNotNull())
-    tagged = lines.join(members, "customer_id", "inner").persist(StorageLevel.MEMORY_AND_DISK)
+    sold = lines.groupBy("customer_id", "invoice", "stock_code").agg(F.sum("quantity").alias("quantity"))
+    tagged = sold.join(members, "customer_id", "inner").persist(StorageLevel.MEMORY_AND_DISK)
     out = None
     for t in TIERS:
         r = mine_rules(tagged.where(F.col("tier") == F.lit(t)), min_support, max_rules) \

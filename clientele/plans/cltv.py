@@ -143,6 +143,28 @@ def cltv_report(spark, data_dir: str, sheet: str = "2010-2011") -> tuple[DataFra
         "purchase_frequency", "profit_margin", "customer_value", "cltv", "scaled_cltv", "segment")
 
 
+FIXED_EDGES = (0.99, 1.0009, 1.05, 100.0)
+
+
+def historical_cltv_fixed_tiers_job(spark, data_dir: str, sheet: str = "2009-2010",
+                                    edges: Sequence[float] = FIXED_EDGES,
+                                    out_dir: str | None = None) -> DataFrame:
+    """Tiers C, B, A of scaled historical value between fixed edges.
+
+    Intervals include their upper edge. The outer edges bound the scale itself, so only the
+    inner ones decide. The number of customers per tier is written under ``out_dir``.
+    """
+    from clientele.session import output_dir
+    from clientele.sources.export import export_table
+    report = cltv_report(spark, data_dir, sheet)[1].select(
+        "customer_id", "scaled_cltv",
+        fixed_tiers(F.col("scaled_cltv"), edges[1:-1], TERTILE_LABELS).alias("tier"))
+    report = report.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = report.groupBy("tier").agg(F.count(F.lit(1)).alias("n_customers"))
+    export_table(counts, out_dir or output_dir(spark, "historical_cltv_fixed_tiers"), "csv")
+    return report
+
+
 def cltv_segment_summary(report: DataFrame) -> DataFrame:
     """Per tier: customers, and mean and sum of lines, units, revenue and value."""
     aggs = [F.count(F.lit(1)).alias("n_customers")]

@@ -133,8 +133,13 @@ def purchase_histogram(summary: DataFrame) -> tuple[DataFrame, float]:
 def fit_bgnbd(summary: DataFrame, penalizer: float = DEFAULT_PENALIZER,
               start: tuple[float, ...] = (1.0, 1.0, 1.0, 1.0)) -> BetaGeoParams:
     """Penalised maximum likelihood for r, α, a, b (times rescaled by max T while
-    fitting; α is returned in weeks)."""
-    hist, scale = purchase_histogram(summary)
+    fitting; α is returned in weeks).
+
+    Repeat purchases within one day count as a day apart here: with t_x = 0 the
+    likelihood grows without bound as α goes to 0, and no minimum exists.
+    """
+    apart = F.when((F.col("x") > 0) & (F.col("t_x") == 0), 1 / DAYS_PER_WEEK).otherwise(F.col("t_x"))
+    hist, scale = purchase_histogram(summary.withColumn("t_x", apart))
     names = ["r", "alpha", "a", "b"]
     x_counts = count_histogram(summary)
     f = batch_objective(hist, "n",
@@ -331,6 +336,44 @@ def fit_gamma_gamma_job(spark, data_dir: str, sheet: str = "2010-2011",
     return params_frame(spark, fit_gamma_gamma(summary_of(spark, data_dir, sheet)[1], penalizer))
 
 
+def repeat_day_summary(lines: DataFrame) -> DataFrame:
+    """Per customer, one-time buyers included: ``x`` purchase days after the first,
+    ``t_x`` weeks from the first to the last of them, ``T`` weeks since the first.
+
+    A purchase day is a calendar date with a line, however many invoices it has.
+    """
+    from clientele.plans.rfm import ANALYSIS_OFFSET_DAYS
+    days = (lines.where(F.col("customer_id").isNotNull())
+            .select("customer_id", F.to_date("invoice_date").alias("day")).distinct())
+    per_customer = days.groupBy("customer_id").agg(
+        (F.count(F.lit(1)) - 1).alias("x"), F.min("day").alias("first"),
+        F.max("day").alias("last")).persist(StorageLevel.MEMORY_AND_DISK)
+    latest = per_customer.agg(F.max("last")).collect()[0][0]
+    end = F.date_add(F.lit(latest).cast("date"), ANALYSIS_OFFSET_DAYS)
+    return per_customer.select(
+        "customer_id", "x", (F.date_diff("last", "first") / DAYS_PER_WEEK).alias("t_x"),
+        (F.date_diff(end, "first") / DAYS_PER_WEEK).alias("T"))
+
+
+def fit_repeat_purchases_job(spark, data_dir: str, sheet: str = "2010-2011",
+                             penalizer: float = DEFAULT_PENALIZER) -> DataFrame:
+    """Purchase-model parameters fitted to repeat purchase days of all customers."""
+    from clientele.plans.lines import prepared_lines
+    summary = repeat_day_summary(prepared_lines(spark, data_dir, sheet))
+    return params_frame(spark, fit_bgnbd(summary, penalizer))
+
+
+def predicted_clv_horizons_job(spark, data_dir: str, sheet: str = "2010-2011",
+                               country: str = "United Kingdom", bg_penalizer: float = 0.001,
+                               gg_penalizer: float = DEFAULT_PENALIZER,
+                               horizons: Sequence[int] = (1, 6, 12)) -> DataFrame:
+    """Predicted value of one country's customers over several months, side by side."""
+    _, summary = summary_of(spark, data_dir, sheet, country)
+    bg, gg = fit_bgnbd(summary, bg_penalizer), fit_gamma_gamma(summary, gg_penalizer)
+    return summary.select("customer_id", *[
+        predicted_clv(*_cols(), bg, gg, months).alias(f"clv_{months}m") for months in horizons])
+
+
 def expected_purchases_fixed_job(spark, data_dir: str, sheet: str = "2010-2011",
                                  params: BetaGeoParams = PUBLISHED_BG) -> DataFrame:
     """Expected purchases in 4 and 12 weeks under given purchase parameters."""

@@ -210,6 +210,21 @@ def rfm_grid_job(spark, data_dir: str, sheet: str = "2010-2011") -> DataFrame:
     return rfm_grid(rfm_scores(metrics_of(spark, data_dir, sheet)[1]))
 
 
+def rfm_monetary_grids(scores: DataFrame) -> DataFrame:
+    """Mean monetary value by recency score and by frequency score, each split by
+    monetary score; ``grid`` tells the two apart."""
+    names = ("recency", "frequency")
+    both = scores.select("monetary", "monetary_score", F.explode(F.array(*[
+        F.struct(F.lit(n).alias("grid"), F.col(f"{n}_score").alias("score")) for n in names])).alias("_g"))
+    return mean_interval(both.select("monetary", "monetary_score", "_g.*"), "monetary",
+                         ["grid", "score", "monetary_score"], n_name="n", mean_name="monetary_mean")
+
+
+def rfm_monetary_grids_job(spark, data_dir: str, sheet: str = "2010-2011") -> DataFrame:
+    """Monetary value by recency and by frequency score, each against the monetary score."""
+    return rfm_monetary_grids(rfm_scores(metrics_of(spark, data_dir, sheet)[1]))
+
+
 def rfm_code_members_job(spark, data_dir: str, code: str = "555",
                          sheet: str = "2010-2011") -> DataFrame:
     """Customers whose RFM code equals ``code``."""

@@ -127,6 +127,18 @@ SELECT recency_score, frequency_score, count(*) AS n, avg(monetary) AS monetary_
 FROM scored GROUP BY recency_score, frequency_score
 """
 
+RFM_MONETARY_GRIDS_SQL = "WITH " + RFM_SCORES_CTE + """,
+both_grids AS (
+  SELECT 'recency' AS grid, recency_score AS score, monetary_score, monetary FROM scored
+  UNION ALL SELECT 'frequency', frequency_score, monetary_score, monetary FROM scored)
+SELECT grid, score, monetary_score, count(*) AS n, avg(monetary) AS monetary_mean,
+       CASE WHEN count(*) > 1 THEN avg(monetary) - 1.96 * stddev_samp(monetary) / sqrt(count(*)) END
+         AS ci_low,
+       CASE WHEN count(*) > 1 THEN avg(monetary) + 1.96 * stddev_samp(monetary) / sqrt(count(*)) END
+         AS ci_high
+FROM both_grids GROUP BY grid, score, monetary_score
+"""
+
 RFM_CODE_MEMBERS_SQL = "WITH " + RFM_SCORES_CTE + """
 SELECT customer_id, recency, frequency, monetary FROM scored WHERE rfm_score = '555'
 """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -54,3 +55,14 @@ def output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique output folder under the shared folder."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/outputs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def state_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder in which a stream over ``source`` keeps its state from run to run.
+
+    It lies in ``spark.checkpoint.dir`` itself, since the session's own folder below that
+    changes with every session. Without that setting the state lasts as long as the session.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    digest = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{base.rstrip('/')}/streams/{name}-{digest}"

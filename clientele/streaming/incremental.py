@@ -14,12 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.functions.dates import month_start
 from clientele.operators.cleaning import filter_lines, with_line_total
 from clientele.plans.cohorts import retention_from_activity
+from clientele.session import state_dir
 from clientele.sources.tables import canonical
 
 BATCH = "batch_id"
@@ -48,10 +50,18 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, extra: list[str] | Non
      .partitionBy(*(extra or []), BATCH).parquet(path))
 
 
+#: What Spark reports for a table that no batch has written a row to yet.
+NO_TABLE_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def _read_state(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The state table at ``path``, or None before its first row. Any other failure to
+    read is raised: taking it for an empty table would lose all earlier batches."""
     try:
         df = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() not in NO_TABLE_YET:
+            raise
         return None
     if before is not None:
         df = df.where(F.col(BATCH) < F.lit(before))
@@ -263,7 +273,9 @@ def cohort_handler(spark: SparkSession, state: str) -> Callable[[DataFrame, int]
 def cohort_table(spark: SparkSession, state: str) -> DataFrame:
     """Retention from the stored (customer, month) pairs."""
     from clientele.functions.dates import month_offset
-    pairs = spark.read.parquet(f"{state}/months").select("customer_id", "order_month")
+    stored = _read_state(spark, f"{state}/months")
+    pairs = (spark.createDataFrame([], "customer_id bigint, order_month date") if stored is None
+             else stored.select("customer_id", "order_month"))
     firsts = pairs.groupBy("customer_id").agg(F.min("order_month").alias("cohort"))
     activity = (pairs.join(firsts, "customer_id").groupBy("cohort", "order_month")
                 .agg(F.count(F.lit(1)).alias("n_customers"))
@@ -288,22 +300,20 @@ def _source(data_dir: str) -> str:
 
 
 def stream_daily_sales_job(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
-    """Daily sales maintained over the streamed invoice lines."""
-    from clientele.session import output_dir
-    return stream_daily_sales(spark, _source(data_dir), state or output_dir(spark, "stream_days"))
+    """Daily sales maintained over the streamed invoice lines. A later run with the same
+    ``state`` folder (by default one per source) reads only new files."""
+    return stream_daily_sales(spark, _source(data_dir), state or state_dir(spark, "days", data_dir))
 
 
 def stream_customer_upsert_job(spark: SparkSession, data_dir: str,
                                state: str | None = None) -> DataFrame:
     """Per-customer activity upserted by customer id over the streamed lines."""
-    from clientele.session import output_dir
     return stream_customer_upsert(spark, _source(data_dir),
-                                  state or output_dir(spark, "stream_customers"))
+                                  state or state_dir(spark, "customers", data_dir))
 
 
 def stream_cohort_activity_job(spark: SparkSession, data_dir: str,
                                state: str | None = None) -> DataFrame:
     """Cohort retention maintained over the streamed lines."""
-    from clientele.session import output_dir
     return stream_cohort_activity(spark, _source(data_dir),
-                                  state or output_dir(spark, "stream_cohorts"))
+                                  state or state_dir(spark, "cohorts", data_dir))

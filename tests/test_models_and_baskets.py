@@ -168,6 +168,18 @@ def test_rules_match_brute_force(spark):
         assert got[k] == pytest.approx(v)
 
 
+def test_mirror_rules_tie_and_rank_by_text(spark):
+    rng = random.Random(6)
+    basket_list = [rng.sample(list("abcdefg"), rng.randint(1, 5)) for _ in range(49)]
+    sets, _ = baskets.frequent_itemsets(_basket_frame(spark, basket_list), 0.02)
+    rules = baskets.ranked_rules(sets).collect()
+    lift = {(tuple(r["antecedents"]), tuple(r["consequents"])): r["lift"] for r in rules}
+    assert len(lift) == len(rules) and all(lift[c, a] == v for (a, c), v in lift.items())
+    order = sorted(rules, key=lambda r: (-r["lift"], -r["support"], ",".join(r["antecedents"]),
+                                         ",".join(r["consequents"])))
+    assert [r["rank"] for r in order] == list(range(1, len(rules) + 1))
+
+
 def test_baskets_use_summed_quantity_and_keep_empty_invoices(spark):
     # Made-up lines for the test: item x nets to zero on invoice 1; invoice 2 has none left.
     lines = spark.createDataFrame(

@@ -34,6 +34,7 @@ CASES = {
     "rfm_scores": (rfm.rfm_scores_job, rfm_sql.RFM_SCORES_SQL),
     "rfm_segments": (rfm.rfm_segments_job, rfm_sql.RFM_SEGMENTS_SQL),
     "rfm_segment_profile": (rfm.rfm_segment_profile_job, rfm_sql.RFM_SEGMENT_PROFILE_SQL),
+    "rfm_monetary_grids": (rfm.rfm_monetary_grids_job, rfm_sql.RFM_MONETARY_GRIDS_SQL),
     "rfm_grid": (rfm.rfm_grid_job, rfm_sql.RFM_GRID_SQL),
     "rfm_exploration_report": (rfm.rfm_exploration_report_job,
                                rfm_sql.RFM_EXPLORATION_REPORT_SQL),

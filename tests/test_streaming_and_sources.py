@@ -139,3 +139,29 @@ def test_legacy_dates_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == dt.datetime(2011, 3, 27, 1, 30)
+
+
+def test_cohort_stream_accepts_a_first_file_of_the_other_sheet(spark):
+    raw = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "invoice_lines.parquet")).toPandas()
+    out = tempfile.mkdtemp(prefix="stream-src-")
+    _write_part(out, 0, raw[raw["sheet"] == "2009-2010"])
+    source, state = f"{out}/invoice_lines*.parquet", tempfile.mkdtemp(prefix="stream-state-")
+    assert incremental.stream_cohort_activity(spark, source, state).count() == 0
+    _write_part(out, 1, raw[raw["sheet"] == "2010-2011"])
+    assert incremental.stream_cohort_activity(spark, source, state).count() > 0
+
+
+def test_unreadable_state_is_an_error_not_an_empty_table(spark, tmp_path):
+    assert incremental._read_state(spark, str(tmp_path / "missing")) is None
+    # A file that is deliberately no Parquet.
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part-0.parquet").write_text("not a table")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        incremental._read_state(spark, str(tmp_path / "broken"))
+
+
+def test_registered_streams_resume(spark, monkeypatch):
+    first = _sorted(incremental.stream_daily_sales_job(spark, sf_dir("sf0.001")))
+    # A second run finds no new file, so no batch may be handled.
+    monkeypatch.setattr(incremental, "_write_batch", lambda *a, **k: pytest.fail("a file was read again"))
+    assert _sorted(incremental.stream_daily_sales_job(spark, sf_dir("sf0.001"))) == first
