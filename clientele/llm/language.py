@@ -167,8 +167,14 @@ def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, letters: int = SAMPLE
     labelled = docs.where("lang is not null and text is not null").select(
         "lang", F.xxhash64("text").alias("draw"), F.char_length("text").alias("n")).where(
         F.col("n").between(1, LONGEST_SAMPLE_TEXT)).distinct()
-    by_draw = Window.partitionBy("lang").orderBy("draw")
-    chosen = stored(labelled.withColumn("rank", F.row_number().over(by_draw))
+    labelled = stored(labelled, "language-texts")
+    sizes = stored(labelled.groupBy("lang").agg(F.count("*").alias("texts")), "language-sizes")
+    # Only texts with a low draw can be among the first of their language: about twice as many as
+    # asked for pass, so that no task sorts a whole language.
+    place = F.shiftrightunsigned("draw", 1) / F.lit(2.0 ** 63)
+    low = labelled.join(sizes, "lang").where(place * F.col("texts") < 2 * sample_docs)
+    by_draw = Window.partitionBy("lang").orderBy(F.shiftrightunsigned("draw", 1), "draw")
+    chosen = stored(low.withColumn("rank", F.row_number().over(by_draw))
                     .where(F.col("rank") <= sample_docs)
                     .withColumn("upto", F.sum("n").over(by_draw))
                     .where(F.col("upto") - F.col("n") < letters).select("lang", "draw"), "language-sample")
