@@ -29,8 +29,8 @@ from clientele.llm.common import stored, table
 
 WINDOW = 100
 GRAM = 32
-SHARD_BYTES = 8_000_000
-SLICE = 2_000_000
+SHARD_BYTES = 4_000_000
+SLICE = 1_000_000
 RUN_BYTES = 16_000_000
 FACTOR = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(7).integers(0, 1 << 64, 256, dtype=np.uint64)
