@@ -180,3 +180,37 @@ def minimize(evaluate: Callable[[list[np.ndarray]], list[float]], u0: Sequence[f
     if f_u is None:
         f_u = evaluate([u])[0]
     return u, f_u, it
+
+
+def minimize_profile(measure: Callable[[float], Callable[..., float]], u0: Sequence[float],
+                     max_iter: int = 60, tol: float = 1e-9) -> tuple[np.ndarray, float, int]:
+    """Newton search where only the last parameter needs the data.
+
+    ``measure(v)`` returns the objective as a function of all parameters, exact to second order
+    around the last one's value ``v``. The others are minimised on it at fixed ``v``, then ``v``
+    takes a Newton step along that valley. Sign changes of the slope bracket the minimum, and a
+    step that leaves the bracket is replaced by its middle. Returns (u, objective, steps) in
+    log-parameters.
+    """
+    u = np.array(u0, dtype=float)
+    low, high = -LOG_BOUND, LOG_BOUND
+    value, step = math.inf, 0
+    for step in range(1, max_iter + 1):
+        local = measure(math.exp(u[-1]))
+
+        def evaluate(points: list[np.ndarray], last: Sequence[float] = (u[-1],)) -> list[float]:
+            return [local(*np.exp([*p, *last]).tolist()) for p in points]
+
+        others, value, _ = minimize(evaluate, u[:-1])
+        u[:-1] = others
+        _, g, H = _derivatives(evaluate(_stencil(u, STENCIL_STEP), ()), len(u), STENCIL_STEP)
+        bend = H[-1, -1] - H[-1, :-1] @ np.linalg.lstsq(H[:-1, :-1], H[:-1, -1], rcond=None)[0]
+        low, high = (u[-1], high) if g[-1] < 0 else (low, u[-1])
+        move = -g[-1] / bend if bend > 0 else -math.copysign(2.0, g[-1])
+        target = u[-1] + float(np.clip(move, -2.0, 2.0))
+        if not low <= target <= high:
+            target = (low + high) / 2
+        if abs(target - u[-1]) <= tol or abs(g[-1]) <= tol:
+            break
+        u[-1] = target
+    return u, value, step

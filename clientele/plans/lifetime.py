@@ -11,16 +11,17 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientele.functions.dates import ntz_literal, whole_days
 from clientele.functions.special import hyp2f1_series, log_beta, log_gamma, series_terms
-from clientele.operators.fitting import batch_objective, minimize
+from clientele.operators.fitting import batch_objective, minimize, minimize_profile
 
 DAYS_PER_WEEK = 7.0
 # Weeks per month used when discounting predicted value month by month.
@@ -222,46 +223,42 @@ def frequency_calibration(summary: DataFrame, params: BetaGeoParams,
 # Gamma-Gamma
 # ---------------------------------------------------------------------------
 
-def gamma_gamma_loglik(x: Column, m: Column, p: dict[str, Column],
-                       with_count_terms: bool = True) -> Column:
-    """Per-customer Gamma-Gamma log-likelihood of the mean spend m over x purchases.
+def spend_objective(data: DataFrame, v: float, penalizer: float) -> Callable[[float, float, float], float]:
+    """The Gamma-Gamma objective as a function of (p, q, v), exact to second order around ``v``.
 
-    With ``with_count_terms=False`` the terms that depend only on x are left out;
-    :func:`gamma_gamma_count_terms` adds them per distinct x.
+    Only ln(x·m + v) ties the parameters to single customers. One grouped aggregate sums it and
+    its first two derivatives per purchase count x; p and q need no further pass over the data.
     """
-    pp, q, v = p["p"], p["q"], p["v"]
-    xd = x.cast("double")
-    px = pp * xd
-    rest = (px - F.lit(1.0)) * F.log(m) + px * F.log(xd) - (px + q) * F.log(xd * m + v)
-    if not with_count_terms:
-        return rest
-    return log_gamma(px + q) - log_gamma(px) - log_gamma(q) + q * F.log(v) + rest
+    spent = F.col("x") * F.col("m") + F.lit(v)
+    rows = data.groupBy("x").agg(
+        F.count(F.lit(1)), F.sum(F.log("m")), F.sum(F.log(spent)), F.sum(1 / spent),
+        F.sum(1 / (spent * spent))).collect()
+    x, n, log_m, log_spent, slope, bend = np.array(rows, float).reshape(-1, 6).T
+    log_gamma_of = np.vectorize(math.lgamma, otypes=[float])
 
+    def objective(p: float, q: float, at: float) -> float:
+        logs = log_spent + slope * (at - v) - bend * (at - v) ** 2 / 2
+        loglik = (n * (log_gamma_of(p * x + q) - log_gamma_of(p * x) - math.lgamma(q)
+                       + q * math.log(at) + p * x * np.log(x))
+                  + (p * x - 1) * log_m - (p * x + q) * logs)
+        return float(-loglik.sum() / n.sum() + penalizer * (p * p + q * q + at * at))
 
-def gamma_gamma_count_terms(x_counts: dict[int, int], theta: Sequence[float]) -> float:
-    """Σ over customers of the Gamma-Gamma terms that depend only on x."""
-    p, q, v = theta
-    lg = math.lgamma
-    total = 0.0
-    for x, n in x_counts.items():
-        total += n * (lg(p * x + q) - lg(p * x) - lg(q) + q * math.log(v))
-    return total
+    return objective
 
 
 def fit_gamma_gamma(summary: DataFrame, penalizer: float = DEFAULT_PENALIZER,
                     start: tuple[float, ...] = (1.0, 1.0, 1.0)) -> GammaGammaParams:
-    """Penalised maximum likelihood for p, q, v over the summarised customers."""
+    """Penalised maximum likelihood for p, q, v over the summarised customers.
+
+    Every step costs one aggregate at a new v. Without customers the start is returned.
+    """
     data = summary.select("x", "m").persist(StorageLevel.MEMORY_AND_DISK)
-    x_counts = count_histogram(data)
-    f = batch_objective(data, None,
-                        lambda p: gamma_gamma_loglik(F.col("x"), F.col("m"), p, False),
-                        ["p", "q", "v"], penalizer,
-                        driver_part=lambda th: gamma_gamma_count_terms(x_counts, th),
-                        n_total=float(sum(x_counts.values())))
-    u, obj, _ = minimize(f, [math.log(s) for s in start])
+    if data.isEmpty():
+        return GammaGammaParams(*start)
+    u, obj, _ = minimize_profile(lambda v: spend_objective(data, v, penalizer),
+                                 [math.log(s) for s in start])
     data.unpersist()
-    p, q, v = (math.exp(x) for x in u)
-    return GammaGammaParams(p, q, v, obj)
+    return GammaGammaParams(*(math.exp(x) for x in u), obj)
 
 
 def expected_order_value(x: Column, m: Column, params: GammaGammaParams) -> Column:
