@@ -77,7 +77,7 @@ def hyp2f1_series(a: Column, b: Column, c: Column, z: Column, n_terms: Column) -
     return F.aggregate(F.sequence(F.lit(0), n_terms - F.lit(1)), init, step, lambda acc: acc["s"])
 
 
-def series_terms(z: Column, eps: float = 1e-17, floor: int = 12, cap: int = 20000) -> Column:
+def series_terms(z: Column, eps: float = 1e-17, floor: int = 12) -> Column:
     """Terms needed for a geometric-rate series in ``z`` to fall below ``eps``."""
     needed = F.ceil(F.lit(math.log(eps)) / F.log(F.greatest(z, F.lit(1e-300)))) + F.lit(floor)
-    return F.least(F.greatest(needed, F.lit(floor)), F.lit(cap)).cast("int")
+    return F.greatest(needed, F.lit(floor)).cast("int")

@@ -4,8 +4,8 @@ A window with no partition key (``row_number().over(Window.orderBy(...))``)
 moves every row into a single task. The operators here instead cut the sort
 key into contiguous blocks, as a sample sort does:
 
-1. Sample the key, pick block boundaries on the driver (a bounded number of
-   tuples), and turn them into a literal binary-search expression, so a row's
+1. Sample the key, pick block boundaries on the driver (a few tuples for each
+   block), and turn them into a literal binary-search expression, so a row's
    block is a pure function of the row: stable under task retries and lost
    executors, with no checkpoint needed.
 2. Total each block (one small aggregate), prefix-sum those totals within each
@@ -32,8 +32,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BLOCK = 2_000_000
-MAX_BLOCKS = 1024
+ROWS_PER_BLOCK = 250_000
 OVERSAMPLE = 32
 SAMPLE_SEED = 20111209
 
@@ -58,21 +57,19 @@ def _key_fields(by: Sequence[str], order: list[tuple[str, bool]]) -> list[Column
     return fields
 
 
-def _bucket_tree(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Number of ``bounds`` that are <= ``key``, by binary search over literals."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key >= bounds[mid], _bucket_tree(key, bounds, mid + 1, hi)).otherwise(
-        _bucket_tree(key, bounds, lo, mid))
+def _block_of(key: Column, bounds: list[Column]) -> Column:
+    """Number of the sorted ``bounds`` that are <= ``key``: a binary search in one array literal."""
+    known = F.array(*bounds)
+    steps = F.array(*[F.lit(1 << b) for b in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(
+        F.get(known, n + step - 1) <= key, n + step).otherwise(n))
 
 
 def block_column(df: DataFrame, key_fields: list[Column], n_rows: int,
-                 rows_per_block: int = ROWS_PER_BLOCK, max_blocks: int = MAX_BLOCKS
-                 ) -> Column | None:
+                 rows_per_block: int = ROWS_PER_BLOCK) -> Column | None:
     """A block id per row such that blocks are contiguous ranges of the key order;
     None when a single block holds everything."""
-    n_blocks = max(1, min(max_blocks, math.ceil(n_rows / max(1, rows_per_block))))
+    n_blocks = max(1, math.ceil(n_rows / max(1, rows_per_block)))
     if n_blocks == 1:
         return None
     names = [f"k{i}" for i in range(len(key_fields))]
@@ -93,58 +90,43 @@ def block_column(df: DataFrame, key_fields: list[Column], n_rows: int,
     key = F.struct(*[c.alias(n) for c, n in zip(key_fields, names)])
     lits = [F.struct(*[F.lit(v).cast(t).alias(n) for v, t, n in zip(b, types, names)])
             for b in bounds]
-    return _bucket_tree(key, lits, 0, len(lits))
+    return _block_of(key, lits)
 
 
 def with_positions(df: DataFrame, order: OrderSpec, by: Sequence[str] = (),
                    weight: str | None = None, out: str = "_pos", n_rows: int | None = None,
-                   rows_per_block: int = ROWS_PER_BLOCK,
-                   max_blocks: int = MAX_BLOCKS) -> DataFrame:
+                   rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Add ``out``: total weight of the rows before this one within its ``by`` group.
 
     With no ``weight`` each row weighs 1, so ``out + 1`` is the row number. Rows
     are ordered by ``order`` (names, or ``(name, ascending)`` pairs; descending
     needs a numeric column). Give a unique tiebreak in ``order`` for a strict
-    order. Order and group columns must be non-null.
+    order. Order columns must be non-null; a null group is a group of its own.
     """
     order_n = _norm_order(order)
     by = list(by)
     w = F.col(weight) if weight is not None else F.lit(1).cast("bigint")
     if n_rows is None:
         n_rows = df.count()
-    key_fields = _key_fields(by, order_n)
-    blk = block_column(df, key_fields, n_rows, rows_per_block, max_blocks)
-    sort_exprs = [F.col(n).asc() if a else F.col(n).desc() for n, a in order_n]
-    if blk is None:
-        # everything fits one block: no offsets to add, one window per group
-        within = Window.partitionBy(*by).orderBy(*sort_exprs) if by \
-            else Window.orderBy(*sort_exprs)
-        if weight is None:
-            local = (F.row_number().over(within) - 1).cast("bigint")
-        else:
-            local = F.coalesce(F.sum(w).over(within.rowsBetween(Window.unboundedPreceding, -1)),
-                               F.lit(0).cast(df.select(F.sum(w)).schema[0].dataType))
-        return df.withColumn(out, local)
-    blocked = df.withColumn("_blk", blk)
-
-    totals = blocked.groupBy("_blk", *by).agg(F.sum(w).alias("_bw"))
-    prior = Window.partitionBy(*by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1) \
-        if by else Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_blk", *by, F.coalesce(F.sum("_bw").over(prior),
-                                                   F.lit(0).cast(totals.schema["_bw"].dataType)
-                                                   ).alias("_boff"))
-    if not by:
-        offsets = F.broadcast(offsets)
-    joined = blocked.join(offsets, on=["_blk", *by], how="inner")
-
-    within = Window.partitionBy("_blk", *by).orderBy(*sort_exprs)
-    if weight is None:
-        local = (F.row_number().over(within) - 1).cast("bigint")
-    else:
-        local = F.coalesce(
-            F.sum(w).over(within.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0).cast(totals.schema["_bw"].dataType))
-    return joined.withColumn(out, F.col("_boff") + local).drop("_blk", "_boff")
+    block = block_column(df, _key_fields(by, order_n), n_rows, rows_per_block)
+    blocked = df.withColumn("_blk", F.lit(0) if block is None else block)
+    zero = F.lit(0).cast(df.select(F.sum(w)).schema[0].dataType)
+    before = Window.unboundedPreceding, -1
+    within = Window.partitionBy("_blk", *by).orderBy(
+        *[F.col(n).asc() if a else F.col(n).desc() for n, a in order_n])
+    local = (F.row_number().over(within) - 1).cast("bigint") if weight is None \
+        else F.coalesce(F.sum(w).over(within.rowsBetween(*before)), zero)
+    if block is None:
+        # A single block has nothing before it.
+        return blocked.withColumn(out, local).drop("_blk")
+    earlier = Window.partitionBy(*by).orderBy("_blk").rowsBetween(*before)
+    offsets = blocked.groupBy("_blk", *by).agg(F.sum(w).alias("_bw")).select(F.struct(
+        "_blk", *by, F.coalesce(F.sum("_bw").over(earlier), zero).alias("_before")).alias("_offset"))
+    same = F.col("_blk") == F.col("_offset._blk")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_offset.{c}"))
+    return (blocked.join(offsets, same)
+            .withColumn(out, F.col("_offset._before") + local).drop("_blk", "_offset"))
 
 
 def rank_rows(df: DataFrame, order: OrderSpec, by: Sequence[str] = (), out: str = "rank",
@@ -187,8 +169,6 @@ def values_at_positions(df: DataFrame, value: str, positions_for, by: Sequence[s
         sizes = {tuple(r[c] for c in by): int(r["_n"]) for r in size_rows}
         if not sizes:
             return {}
-        if len(sizes) > 100_000:
-            raise ValueError("too many groups for driver-side resolution of order statistics")
         n_distinct = sum(int(r["_d"]) for r in size_rows)
         wanted = {g: sorted(set(positions_for(n))) for g, n in sizes.items()}
         positioned = with_positions(counts, [value], by=by, weight="_w", out="_p",
@@ -199,7 +179,7 @@ def values_at_positions(df: DataFrame, value: str, positions_for, by: Sequence[s
             targets = spark.createDataFrame(
                 target_rows, [*[f"_g{i}" for i in range(len(by))], "_t"])
             cond = [positioned[c].eqNullSafe(targets[f"_g{i}"]) for i, c in enumerate(by)]
-            matched = positioned.join(F.broadcast(targets), on=cond, how="inner")
+            matched = positioned.join(targets, on=cond, how="inner")
         else:
             lits = F.array(*[F.lit(int(p)).cast("bigint") for p in wanted[()]])
             matched = positioned.withColumn("_t", lits)

@@ -113,7 +113,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str], k: float = 1.5) -> D
                           "_lo double", "_hi double"])
     fences = spark.createDataFrame(fence_rows, schema)
     v = F.col(value)
-    joined = df.where(v.isNotNull()).join(F.broadcast(fences), on=by, how="inner")
+    joined = df.where(v.isNotNull()).join(fences, on=by, how="inner")
     stats = joined.groupBy(*by).agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),

@@ -72,16 +72,11 @@ def persona_tiers(personas: DataFrame, edges: Sequence[float] | None = None) ->
 
 
 def classify_users(new_users: DataFrame, personas: DataFrame) -> DataFrame:
-    """Expected spend and tier of each new user from the persona with exactly their key.
-
-    The persona table has one row per persona, a catalogue-sized table, so it is
-    broadcast to the users.
-    """
+    """Expected spend and tier of each new user from the persona with exactly their key."""
     keyed = new_users.withColumn("age_band", age_band(F.col("age"))) \
         .withColumn("persona", F.concat(F.col("country"), F.lit("_"), F.upper(F.col("device")),
                                         F.lit("_"), F.col("gender"), F.lit("_"), F.col("age_band")))
-    return keyed.join(F.broadcast(personas.select("persona", "price", "segment")), "persona",
-                      "left").select("uid", "persona", "price", "segment")
+    return keyed.join(personas.select("persona", "price", "segment"), "persona", "left").select("uid", "persona", "price", "segment")
 
 
 def drill_down(rows: DataFrame, dims: Sequence[str] = ("country", "device", "gender", "age_band"),

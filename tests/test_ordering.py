@@ -103,6 +103,19 @@ def test_results_do_not_depend_on_partitioning(spark):
     assert a == b
 
 
+@pytest.mark.parametrize("rows_per_block", [1, 7, 10_000_000])
+def test_null_groups_are_ranked_like_any_other(spark, rows_per_block):
+    rows = [(None if i % 4 == 0 else f"g{i % 3}", i, float(i % 5)) for i in range(40)]
+    df = spark.createDataFrame(rows, "g string, key long, v double")
+    got = {r["key"]: r["rank"] for r in
+           rank_rows(df, ["v", "key"], by=["g"], rows_per_block=rows_per_block).collect()}
+    want = {}
+    for group in {g for g, _, _ in rows}:
+        members = sorted((v, key) for g, key, v in rows if g == group)
+        want |= {key: i for i, (_, key) in enumerate(members, 1)}
+    assert got == want
+
+
 def test_hot_value_spreads_over_many_blocks(spark):
     from clientele.operators.ordering import block_column
     # a third of the rows share one value; the key breaks the tie
