@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from clientele.operators.ordering import quantiles, stack_columns
 from clientele.sources.tables import CANONICAL_COLUMNS
 
+#: Sums of money in this type do not depend on the order of the rows.
+EXACT_MONEY = "decimal(38,10)"
+
 
 def drop_nulls(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with a null in any of ``subset`` (all canonical columns when empty).

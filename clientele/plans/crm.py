@@ -34,8 +34,7 @@ def customer_table(lines: DataFrame, penalizer: float = lifetime.DEFAULT_PENALIZ
     as_of = rfm.analysis_date(summary)
     metrics = rfm.rfm_metrics(lines, as_of=as_of, summary=summary)
     segments = rfm.rfm_segments(rfm.rfm_scores(metrics)).persist(StorageLevel.MEMORY_AND_DISK)
-    hist = cltv.historical_cltv_tiers(cltv.historical_cltv(segments)).select(
-        "customer_id", F.col("scaled_cltv").alias("cltv_c"), F.col("tier").alias("cltv_c_segment"))
+    valued = cltv.value_tiers(cltv.historical_cltv(segments), "scaled_cltv", cltv.TERTILE_LABELS)
     life = lifetime.lifetime_summary(lines, as_of=as_of, summary=summary) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     bg = lifetime.fit_bgnbd(life, penalizer)
@@ -45,10 +44,9 @@ def customer_table(lines: DataFrame, penalizer: float = lifetime.DEFAULT_PENALIZ
         F.col("m").alias("monetary_avg"), F.col("t_x").alias("recency_weekly_cltv_p"),
         F.col("T").alias("T_weekly"), "exp_sales_1_month", "exp_sales_3_month",
         "expected_average_profit", "cltv_p", "cltv_p_segment")
-    table = (segments.select("customer_id", "recency", "frequency", "monetary", "rfm_segment")
-             .join(hist, "customer_id", "left")
-             .join(pred, "customer_id", "left"))
-    return table.select(*CUSTOMER_TABLE_COLUMNS)
+    table = valued.select("customer_id", "recency", "frequency", "monetary", "rfm_segment",
+                          F.col("scaled_cltv").alias("cltv_c"), F.col("tier").alias("cltv_c_segment"))
+    return table.join(pred, "customer_id", "left").select(*CUSTOMER_TABLE_COLUMNS)
 
 
 def publish_customer_table(table: DataFrame, url: str | None = None,

@@ -1,8 +1,8 @@
 """Product Pareto analysis: which products make up the first 80% of a segment's revenue.
 
-All segments and the overall group are ranked in one pass: each line is tagged
-with its customer's segment and with 'all', aggregated per (group, product),
-and the running revenue comes from the distributed weighted ordering. Revenue
+Lines are summed per customer and product before they meet the customers'
+segments; the overall group is the sum of the segments' products. All groups are
+ranked in one pass, with the running revenue from the distributed weighted ordering. Revenue
 is summed as a decimal so the 80% cutoff is an exact comparison, independent of
 summation order.
 """
@@ -15,10 +15,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clientele.operators.cleaning import EXACT_MONEY
 from clientele.operators.ordering import with_positions
 
 OVERALL = "all"
-EXACT_MONEY = "decimal(38,10)"
+
+
+def _totals(rows: DataFrame, group: str) -> DataFrame:
+    """Lines, units and revenue per ``group`` and product."""
+    return rows.groupBy(group, "stock_code").agg(
+        *[F.sum(c).alias(c) for c in ("line_count", "quantity", "_rev")])
 
 
 def product_pareto(lines: DataFrame, segments: DataFrame | None = None,
@@ -29,18 +35,17 @@ def product_pareto(lines: DataFrame, segments: DataFrame | None = None,
     ``in_cutoff`` is true while the cumulative revenue including the product is at
     most ``cutoff_pct`` percent of the group total, so the crossing product is out.
     """
-    if segments is not None:
-        tagged = lines.join(segments.select("customer_id", "rfm_segment"), "customer_id", "left")
-        groups = F.array(F.col("rfm_segment"), F.lit(OVERALL)) if overall \
-            else F.array(F.col("rfm_segment"))
-        exploded = tagged.withColumn("segment", F.explode(groups)).where(F.col("segment").isNotNull())
+    per_customer = lines.groupBy("customer_id", "stock_code").agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum("quantity").alias("quantity"),
+        F.sum(F.col("total_price").cast(EXACT_MONEY)).alias("_rev"))
+    if segments is None:
+        own = per_customer.withColumn("rfm_segment", F.lit(None).cast("string"))
     else:
-        exploded = lines.withColumn("segment", F.lit(OVERALL))
-    per_product = exploded.groupBy("segment", "stock_code").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.sum("quantity").alias("quantity"),
-        F.sum(F.col("total_price").cast(EXACT_MONEY)).alias("_rev"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+        own = per_customer.join(segments.select("customer_id", "rfm_segment"), "customer_id", "left")
+    groups = F.array("rfm_segment", F.lit(OVERALL)) if overall or segments is None else F.array("rfm_segment")
+    per_product = _totals(
+        _totals(own, "rfm_segment").withColumn("segment", F.explode(groups)).where("segment is not null"),
+        "segment").persist(StorageLevel.MEMORY_AND_DISK)
     ranked = with_positions(per_product, [("_rev", False), ("stock_code", True)], by=["segment"],
                             weight="_rev", out="_before")
     total = F.sum("_rev").over(Window.partitionBy("segment"))

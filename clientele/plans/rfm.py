@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clientele.functions.dates import ntz_literal, whole_days
 from clientele.functions.segments import rfm_segment
+from clientele.operators.cleaning import EXACT_MONEY
 from clientele.operators.ordering import bin_by_edges, column_edges, rank_rows
 
 ANALYSIS_OFFSET_DAYS = 2
@@ -26,7 +27,8 @@ def customer_summary(lines: DataFrame) -> DataFrame:
 
     Lines without a customer are ignored. The hot customer problem is handled by
     the two-phase plan Spark uses for distinct counts: (customer, invoice) pairs
-    are shuffled on both columns before the per-customer merge.
+    are shuffled on both columns before the per-customer merge. Revenue is summed as
+    a decimal, so it does not depend on the order of the lines.
     """
     return (lines.where(F.col("customer_id").isNotNull())
             .groupBy("customer_id")
@@ -35,7 +37,7 @@ def customer_summary(lines: DataFrame) -> DataFrame:
                  F.count_distinct("invoice").alias("n_invoices"),
                  F.count(F.lit(1)).alias("n_lines"),
                  F.sum("quantity").alias("units"),
-                 F.sum("total_price").alias("revenue")))
+                 F.sum(F.col("total_price").cast(EXACT_MONEY)).cast("double").alias("revenue")))
 
 
 def analysis_date(summary: DataFrame, offset_days: int = ANALYSIS_OFFSET_DAYS) -> dt.datetime:
