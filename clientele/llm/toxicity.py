@@ -1,13 +1,15 @@
 """Toxicity from a learnt lexicon, misspellings included.
 
-Words and word beginnings that labelled toxic documents share, and clean ones lack, form a
-lexicon. Its trie is walked together with a Levenshtein automaton of each new word, which finds
+Words and word beginnings that are more frequent in labelled toxic documents than in clean ones
+form a lexicon, each with a weight from the labels. No share of all toxic texts is asked for, so
+that a rare language has its terms too. The lexicon's trie is walked together with a Levenshtein automaton of each new word, which finds
 the words one edit away. A match inside quotation marks counts apart from one in plain speech.
-The weights of these counts are fitted to the labels.
+What these weighted counts and the text's length say together is fitted to the labels.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -24,77 +26,102 @@ OPENING, CLOSING = "\"“„«‘", "\"”“»’"
 STEM_LETTERS = range(4, 8)
 LONGEST_TERM = 24
 LEAST_DOCS = 4
-LEAST_SHARE = 0.02
-LEAST_ODDS = 200.0
-MOST_TERMS = 5_000
+LEAST_ODDS = 10.0
+#: Odds at which a term weighs 1.
+FULL_ODDS = 200.0
+COUNTED_TERMS = 500_000
 FUZZY_LETTERS = 5
 WINDOW = 80
 FIT_ROWS = 20_000
 FEATURES = ["plain", "misspelt", "quoted"]
-#: Starting weights (constant first): plain abuse decides, a misspelling nearly so, a quote does not.
-PRIOR = np.array([-4.0, 5.0, 4.5, 0.5])
+#: Starting weights (constant first, length last): plain abuse decides, a misspelling nearly so,
+#: a quote and the length do not.
+PRIOR = np.array([-4.0, 5.0, 4.5, 0.5, 0.0])
 PRIOR_STRENGTH = 1.0
 
 
-def terms(text: str) -> set[str]:
-    """A text's lower-cased words, and their beginnings marked with ``*``."""
-    words = {w for w in WORD.findall(text.lower()) if len(w) <= LONGEST_TERM}
-    return words | {w[:n] + "*" for w in words for n in STEM_LETTERS if len(w) >= n}
+def terms(text: str) -> Counter:
+    """How often a text has each lower-cased word, and each word beginning, marked with ``*``."""
+    words = Counter(w for w in WORD.findall(text.lower()) if len(w) <= LONGEST_TERM)
+    found = Counter(words)
+    for word, n in words.items():
+        for size in STEM_LETTERS:
+            if len(word) >= size:
+                found[word[:size] + "*"] += n
+    return found
 
 
-def learn_lexicon(labelled: DataFrame, most_terms: int = MOST_TERMS) -> list[str]:
-    """Terms that mark toxic texts in ``labelled`` (text, toxic).
+def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
+    """Terms that mark toxic texts in ``labelled`` (text, toxic; each text once), with their weights.
 
-    A term counts once per distinct text. It must occur in LEAST_SHARE of the toxic texts and
-    LEAST_ODDS times as often there as in clean ones. Of a word and its beginnings, the longest
-    that still covers nearly the same texts is kept.
+    A term must occur in LEAST_DOCS toxic texts and be LEAST_ODDS times as frequent there as in
+    clean ones. Both are the same for a term of a rare language as for one of a common language.
+    A text's repetitions of a term count by their logarithm. The weight is the logarithm of the
+    odds, 1 at FULL_ODDS.
     """
-    texts = labelled.where("text is not null and toxic is not null")
-    toxic = texts.where("toxic = 1").groupBy(F.xxhash64("text").alias("draw")).agg(F.min("text").alias("text"))
-    clean = texts.where("toxic <> 1")
-    n_toxic, n_clean = toxic.count(), clean.count()
-    least = max(LEAST_DOCS, LEAST_SHARE * n_toxic)
-    common = {r["term"]: r["n"] for r in _term_counts(toxic, None).where(F.col("n") >= least).collect()}
-    elsewhere = {r["term"]: r["n"] for r in _term_counts(clean, frozenset(common)).collect()}
+    texts = labelled.where("text is not null and toxic is not null").select(
+        "text", (F.col("toxic") == 1).alias("toxic"))
+    sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    n_toxic, n_clean = sizes.get(True, 0), sizes.get(False, 0)
+    if not n_toxic:
+        return {}
+    share = n_toxic / (n_toxic + n_clean)
+    odds = (F.col("toxic") + share) / (F.col("clean") + (1 - share)) * (max(1, n_clean) / n_toxic)
     least_odds = min(LEAST_ODDS, n_clean + 1)
-    found = {term: n for term, n in common.items()
-             if (n / n_toxic) * (n_clean + 1) >= least_odds * (elsewhere.get(term, 0) + 0.1)}
-    best = sorted(found, key=lambda term: (-found[term], term))[:most_terms]
-    return sorted(_longest({term: found[term] for term in best}))
+    found = _term_counts(texts).withColumn("odds", odds).where(
+        (F.col("texts") >= LEAST_DOCS) & (F.col("odds") >= least_odds)).collect()
+    kept = _longest({r["term"]: r["texts"] for r in found})
+    return {r["term"]: math.log(max(r["odds"], 2.0)) / math.log(FULL_ODDS) for r in found if r["term"] in kept}
 
 
-def _term_counts(texts: DataFrame, only: frozenset[str] | None) -> DataFrame:
-    """In how many texts each term occurs, for the terms in ``only`` or for all."""
+def _term_counts(texts: DataFrame) -> DataFrame:
+    """Per term the toxic ``texts`` that have it, and its damped frequency in toxic and clean ones."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: dict[str, list[float]] = {}
+
+        def rows() -> pd.DataFrame:
+            n, toxic, clean = np.array(list(seen.values()), float).reshape(-1, 3).T
+            return pd.DataFrame({"term": pd.Series(list(seen), dtype=object), "texts": n.astype(np.int64), "toxic": toxic, "clean": clean})
+
         for batch in batches:
-            seen: Counter = Counter()
-            for text in batch["text"]:
-                seen.update(terms(text) if only is None else terms(text) & only)
-            yield pd.DataFrame({"term": list(seen.keys()), "n": list(seen.values())})
+            for text, is_toxic in zip(batch["text"], batch["toxic"]):
+                for term, n in terms(text).items():
+                    sums = seen.setdefault(term, [0, 0.0, 0.0])
+                    sums[0] += is_toxic
+                    sums[1 if is_toxic else 2] += math.log2(1 + n)
+                if len(seen) >= COUNTED_TERMS:
+                    yield rows()
+                    seen.clear()
+        yield rows()
 
-    counted = texts.select("text").mapInPandas(count, "term string, n long")
-    return counted.groupBy("term").agg(F.sum("n").alias("n"))
+    counted = texts.mapInPandas(count, "term string, texts long, toxic double, clean double")
+    return counted.groupBy("term").agg(*[F.sum(c).alias(c) for c in ("texts", "toxic", "clean")])
 
 
 def _longest(found: dict[str, int]) -> set[str]:
     """Drop a beginning whose longer form covers nearly as many texts, and forms it makes needless."""
-    kept = set()
+    longer: dict[str, int] = {}
     for term, n in found.items():
-        longer = [t for t in found if t != term and term[-1] == "*" and t.startswith(term[:-1])
-                  and len(t.rstrip("*")) >= len(term) - 1 and found[t] >= 0.9 * n]
-        if not longer:
-            kept.add(term)
-    return {t for t in kept if not any(
-        s != t and s[-1] == "*" and t.startswith(s[:-1]) for s in kept)}
+        for stem in _beginnings(term):
+            longer[stem] = max(longer.get(stem, 0), n)
+    kept = {term for term, n in found.items() if term[-1] != "*" or longer.get(term, 0) < 0.9 * n}
+    return {term for term in kept if not any(stem in kept for stem in _beginnings(term))}
+
+
+def _beginnings(term: str) -> list[str]:
+    """The marked beginnings that cover a term, other than itself."""
+    return [stem for n in STEM_LETTERS if n <= len(term.rstrip("*")) and (stem := term[:n] + "*") != term]
 
 
 class Lexicon:
     """A trie of terms that finds words equal to one, or one edit away from a longer one."""
 
-    def __init__(self, known: list[str]):
+    def __init__(self, known: dict[str, float] | list[str]):
+        """``known`` gives each term's weight; in a list, all weigh 1."""
+        self.weights = dict(known) if isinstance(known, dict) else dict.fromkeys(known, 1.0)
         self.words = {t for t in known if t[-1] != "*"}
         stems = {t[:-1] for t in known if t[-1] == "*"}
-        self.stems = {n: {s for s in stems if len(s) == n} for n in {len(s) for s in stems}}
+        self.stem_sizes = sorted({len(s) for s in stems})
         fuzzy = [w for w in self.words if len(w) >= FUZZY_LETTERS]
         # One edit leaves one half of a term untouched.
         self.halves = {(size, half) for w in fuzzy for size in range(len(w) - 1, len(w) + 2)
@@ -106,7 +133,7 @@ class Lexicon:
             for letter in word:
                 node = node.setdefault(letter, {})
             node[""] = word
-        self.cache: dict[str, int] = {}
+        self.cache: dict[str, tuple[int, float]] = {}
 
     def near(self, word: str, edits: int = 1) -> str | None:
         """A term within ``edits`` of ``word``.
@@ -130,33 +157,38 @@ class Lexicon:
 
     def kind(self, word: str) -> int:
         """0: harmless, 1: a term, 2: a misspelt one."""
+        return self.match(word)[0]
+
+    def match(self, word: str) -> tuple[int, float]:
+        """The word's kind and the weight of the term that it matches."""
         found = self.cache.get(word)
         if found is None:
-            if word in self.words or any(word[:n] in stems for n, stems in self.stems.items()):
-                found = 1
+            stem = next((s for n in self.stem_sizes if len(word) >= n and (s := word[:n] + "*") in self.weights), None)
+            if stem or word in self.words:
+                found = 1, self.weights[stem or word]
             elif any((len(word), "^" + word[:n]) in self.halves or (len(word), word[-n:] + "$") in self.halves
-                     for n in self.half_sizes):
-                found = 2 if self.near(word) else 0
+                     for n in self.half_sizes) and (near := self.near(word)):
+                found = 2, self.weights[near]
             else:
-                found = 0
+                found = 0, 0.0
             if len(self.cache) >= 500_000:
                 self.cache.clear()
             self.cache[word] = found
         return found
 
-    def features(self, text: str | None) -> tuple[int, int, int]:
-        """Matches in plain speech: exact and misspelt; and matches inside quotation marks."""
+    def features(self, text: str | None) -> tuple[float, float, float, int]:
+        """Weighted matches in plain speech, exact and misspelt, and in quotation marks; and the words."""
         lower = (text or "").lower()
-        kind = self.kind
-        if not any(map(kind, set(WORD.findall(lower)))):
-            return 0, 0, 0
-        counts = [0, 0, 0]
-        for match in WORD.finditer(lower):
-            if found := kind(match[0]):
-                quoted = in_quotes(lower[max(0, match.start() - WINDOW):match.start()],
-                                   lower[match.end():match.end() + WINDOW])
-                counts[2 if quoted else found - 1] += 1
-        return tuple(counts)
+        words = WORD.findall(lower)
+        counts = [0.0, 0.0, 0.0]
+        if any(map(self.kind, set(words))):
+            for found in WORD.finditer(lower):
+                kind, weight = self.match(found[0])
+                if kind:
+                    quoted = in_quotes(lower[max(0, found.start() - WINDOW):found.start()],
+                                       lower[found.end():found.end() + WINDOW])
+                    counts[2 if quoted else kind - 1] += weight
+        return *counts, len(words)
 
 
 def in_quotes(before: str, after: str) -> bool:
@@ -170,30 +202,43 @@ def in_quotes(before: str, after: str) -> bool:
     return False
 
 
-def count_matches(docs: DataFrame, lexicon: list[str]) -> DataFrame:
-    """``docs`` (with text) without that column, plus the counts named in FEATURES."""
-    rest = [c for c in docs.columns if c not in ("text", *FEATURES)]
+def count_matches(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
+    """``docs`` (with text) without that column, plus the weighted counts named in FEATURES, and words."""
+    rest = [c for c in docs.columns if c not in ("text", *FEATURES, "words")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = Lexicon(lexicon)
         for batch in batches:
-            found = np.array([known.features(t) for t in batch["text"]], np.int64).reshape(-1, 3)
-            yield batch[rest].assign(**dict(zip(FEATURES, found.T)))
+            found = np.array([known.features(t) for t in batch["text"]], float).reshape(-1, 4)
+            yield batch[rest].assign(**dict(zip(FEATURES, found.T)), words=found[:, 3].astype(np.int64))
 
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in rest)
-    return docs.select(*rest, "text").mapInPandas(run, f"{schema}, plain long, misspelt long, quoted long")
+    return docs.select(*rest, "text").mapInPandas(
+        run, f"{schema}, plain double, misspelt double, quoted double, words long")
 
 
 def fit_weights(rows: np.ndarray) -> np.ndarray:
-    """Logistic weights of log(1 + count), pulled to PRIOR; ``rows`` holds FEATURES and the label."""
+    """Logistic weights of log2(1 + count), pulled to PRIOR.
+
+    ``rows`` holds FEATURES, the length as it enters the score, and the label.
+    """
     weights = PRIOR.copy()
     if len(rows):
-        x = np.column_stack([np.ones(len(rows)), np.log1p(rows[:, :3]) / np.log(2)])
-        for _ in range(25):
+        x = np.column_stack([np.ones(len(rows)), np.log2(1 + rows[:, :3]), rows[:, 3]])
+
+        def loss(at: np.ndarray) -> float:
+            z = x @ at
+            return (np.logaddexp(0, z) - rows[:, 4] * z).sum() + PRIOR_STRENGTH * ((at - PRIOR) ** 2).sum() / 2
+
+        for _ in range(50):
             p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-            gradient = x.T @ (p - rows[:, 3]) + PRIOR_STRENGTH * (weights - PRIOR)
-            curvature = (x * (p * (1 - p))[:, None]).T @ x + PRIOR_STRENGTH * np.eye(4)
-            weights = weights - np.linalg.solve(curvature, gradient)
+            gradient = x.T @ (p - rows[:, 4]) + PRIOR_STRENGTH * (weights - PRIOR)
+            curvature = (x * (p * (1 - p))[:, None]).T @ x + PRIOR_STRENGTH * np.eye(5)
+            step, before = np.linalg.solve(curvature, gradient), loss(weights)
+            # A full step can overshoot where the starting weights are far off.
+            while loss(weights - step) > before and np.abs(step).max() > 1e-9:
+                step = step / 2
+            weights = weights - step
     return weights
 
 
@@ -201,25 +246,31 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, fit_rows: int = FIT_ROW
     """``docs`` (doc_id, text) scored by what ``labelled`` (doc_id, text, toxic) teaches.
 
     Returns doc_id, FEATURES, score (0 to 1) and predicted (1 from 0.5). Null and empty texts
-    have no match. The lexicon is learnt from all labelled rows; the four weights are fitted to
-    ``fit_rows`` of them, taken by hash. Without toxic labels every score is that of no match.
+    have no match. The lexicon is learnt from all labelled rows; the weights of FEATURES and of the
+    length are fitted to ``fit_rows`` of them, taken by hash. Without toxic labels every score is that of no match.
     """
     counted = stored(count_matches(docs.select("doc_id", "text"), learn_lexicon(labelled)), "toxicity")
     by_id = labelled.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = (counted.join(by_id, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", *FEATURES)
-              .limit(fit_rows).select(*FEATURES, (F.col("toxic") == 1).cast("int")))
-    weights = fit_weights(np.array(sample.collect(), float).reshape(-1, 4)).tolist()
-    linear = F.lit(weights[0])
-    for weight, name in zip(weights[1:], FEATURES):
+              .limit(fit_rows).select(*FEATURES, F.log2(F.col("words") + F.lit(1.0)), (F.col("toxic") == 1).cast("int")))
+    rows = np.array(sample.collect(), float).reshape(-1, 5)
+    usual = float(rows[:, 3].mean()) if len(rows) else 0.0
+    rows[:, 3] -= usual
+    constant, *weights, by_length = fit_weights(rows).tolist()
+    linear = F.lit(constant) + F.lit(by_length) * (F.log2(F.col("words") + F.lit(1.0)) - F.lit(usual))
+    for weight, name in zip(weights, FEATURES):
         linear = linear + F.lit(weight) * F.log2(F.col(name) + F.lit(1.0))
     return counted.withColumn("score", 1 / (1 + F.exp(-linear))).withColumn(
-        "predicted", (F.col("score") >= 0.5).cast("int"))
+        "predicted", (F.col("score") >= 0.5).cast("int")).drop("words")
 
 
 def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, text and toxic of the labelled documents outside the held-out fifth."""
+    """doc_id, text and toxic of the labelled documents outside the held-out fifth, copies left out."""
     taught = labels.where((F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5) != 0)
-    return docs.select("doc_id", "text").join(taught.select("doc_id", "toxic"), "doc_id")
+    # Copies are found by hash, so that only one join moves the texts.
+    marked = docs.select("doc_id", F.xxhash64("text").alias("draw")).join(taught.select("doc_id", "toxic"), "doc_id")
+    first = stored(marked.groupBy("draw", "toxic").agg(F.min("doc_id").alias("doc_id")), "labelled-documents")
+    return docs.select("doc_id", "text").join(first.select("doc_id", "toxic").hint("merge"), "doc_id")
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from clientele.llm import toxicity
 from clientele.llm.common import table
 
@@ -27,6 +29,22 @@ def test_held_out_labels(spark):
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in rows)
 
 
+def test_every_language_keeps_its_toxic_documents(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    labels = table(spark, data_dir, "labels").where("toxic is not null")
+    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 3
+    labelled = docs.join(labels, "doc_id")
+    scored = toxicity.score_toxicity(docs, labelled.where(~held).select("doc_id", "text", "toxic"))
+    rows = scored.join(labelled.select("doc_id", "lang", "toxic", held.alias("held")), "doc_id").collect()
+    for lang in ("de", "en", "es", "fr"):
+        for part in (rows, [r for r in rows if r.held]):
+            toxic = [r.predicted for r in part if r.lang == lang and r.toxic == 1]
+            clean = [r.predicted for r in part if r.lang == lang and r.toxic == 0]
+            assert toxic and sum(toxic) >= 0.8 * len(toxic), (lang, sum(toxic), len(toxic))
+            assert sum(clean) <= 0.05 * len(clean), (lang, sum(clean), len(clean))
+
+
 def test_automaton_finds_exactly_the_words_one_edit_away():
     lexicon = toxicity.Lexicon(["idiot", "pathetic", "scum", "lowei*"])
     for word in ["idiot", "idot", "idiott", "1diot", "id*ot", "idoit", "pathetc", "athetic", "scam", "path", "ididot"]:
