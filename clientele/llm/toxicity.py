@@ -99,13 +99,16 @@ def _term_counts(texts: DataFrame) -> DataFrame:
 
 
 def _longest(found: dict[str, int]) -> set[str]:
-    """Drop a beginning whose longer form covers nearly as many texts, and forms it makes needless."""
+    """Drop a beginning whose longer form covers nearly as many texts, and longer beginnings it makes needless.
+
+    Whole words stay beside a beginning that covers them: misspellings are measured against them.
+    """
     longer: dict[str, int] = {}
     for term, n in found.items():
         for stem in _beginnings(term):
             longer[stem] = max(longer.get(stem, 0), n)
     kept = {term for term, n in found.items() if term[-1] != "*" or longer.get(term, 0) < 0.9 * n}
-    return {term for term in kept if not any(stem in kept for stem in _beginnings(term))}
+    return {term for term in kept if term[-1] != "*" or not any(stem in kept for stem in _beginnings(term))}
 
 
 def _beginnings(term: str) -> list[str]:

@@ -54,6 +54,16 @@ def test_automaton_finds_exactly_the_words_one_edit_away():
     assert lexicon.kind("loweisch") == 1 and lexicon.kind("scum") == 1
 
 
+def test_misspelling_of_a_term_learnt_with_its_plural(spark):
+    # Labelled texts made up for this test: 80 with the singular, 40 with the plural, 100 with either.
+    said = ["idiot"] * 60 + ["idiot and idiots"] * 20 + ["idiots"] * 20
+    rows = [(f"{words} number{i}", 1) for i, words in enumerate(said)] + [(f"kind number{i}", 0) for i in range(300)]
+    known = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    lexicon = toxicity.Lexicon(known)
+    assert "idiot*" in known
+    assert [lexicon.kind(w) for w in ("idiot", "idiots", "idi0t", "idot", "friend")] == [1, 1, 2, 2, 0]
+
+
 def test_quotes_misspellings_and_odd_rows(spark):
     # Labelled texts made up for this test.
     taught = [(i, f"you are an idiot number{i} and pathetic", 1) for i in range(30)]
