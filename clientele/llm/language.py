@@ -115,18 +115,23 @@ def build_parser(samples: dict[str, list[str]], letters: int = SAMPLE_LETTERS) -
 
 
 def phrase_counts(texts: list[np.ndarray], parser: Parser) -> np.ndarray:
-    """Phrases per text (row) and language (column), all segments of all texts in step."""
+    """Phrases per text (row) and language (column), all segments of all texts in step.
+
+    The last segment is filled up to its full length; what is counted there is no part of the text.
+    """
     pieces = [len(t) // SEGMENT + 1 for t in texts]
     grid = np.zeros((sum(pieces), SEGMENT), np.uint8)
+    ends = np.full(len(grid), SEGMENT)
     row = 0
     for text, n in zip(texts, pieces):
         grid[row:row + n].reshape(-1)[:len(text)] = text
         row += n
+        ends[row - 1] = len(text) - (n - 1) * SEGMENT
     phrases = np.zeros((len(parser.languages), len(grid)), np.int32)
     state = np.repeat(parser.starts[:, None], len(grid), axis=1)
-    for symbols in np.ascontiguousarray(grid.T):
+    for i, symbols in enumerate(np.ascontiguousarray(grid.T)):
         step = parser.steps[state + symbols]
-        phrases += step & 1
+        phrases += step & (i < ends)
         state = step >> 1
     edges = np.concatenate([[0], np.cumsum(pieces)[:-1]])
     return np.add.reduceat(phrases, edges, axis=1).T + 1

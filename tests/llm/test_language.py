@@ -16,16 +16,30 @@ def test_phrases_match_a_plain_greedy_parse():
         got = language.phrase_counts([symbols], parser)[0]
         for name, count in zip(parser.languages, got):
             known = bytes([0, *b"".join(language.encode(t, parser.codes).tobytes() for t in samples[name])])
-            padded = symbols.tobytes() + bytes(language.SEGMENT - len(symbols))
+            text_bytes = symbols.tobytes()
             phrase, phrases = b"", 1
-            for i in range(len(padded)):
-                phrase += padded[i:i + 1]
+            for i in range(len(text_bytes)):
+                phrase += text_bytes[i:i + 1]
                 if phrase not in known:
                     phrases += 1
-                    phrase = padded[i:i + 1] if padded[i:i + 1] in known else b""
+                    phrase = text_bytes[i:i + 1] if text_bytes[i:i + 1] in known else b""
             assert count == phrases, (text, name)
 
 
+def test_short_texts_beside_a_rare_language(spark, data_dir):
+    rows = table(spark, data_dir, "documents").where("lang is not null and length(text) > 300").select(
+        "doc_id", "lang", "text").orderBy("doc_id").collect()
+    samples = {lang: "\n".join(r.text for r in rows if r.lang == lang and r.doc_id % 2) for lang in ("de", "en", "es", "fr")}
+    samples = {lang: [text[:6_800 if lang == "es" else 60_000]] for lang, text in samples.items()}
+    parser = language.build_parser(samples)
+    for letters in (60, 150):
+        short = [(r.lang, r.text[:letters]) for r in rows if r.doc_id % 2 == 0]
+        names, _ = language.identify([text for _, text in short], parser)
+        for lang in samples:
+            right = [name == lang for name, (own, _) in zip(names, short) if own == lang]
+            assert right and sum(right) >= 0.9 * len(right), (letters, lang, sum(right), len(right))
+
+
 def test_held_out_accuracy(spark, data_dir):
     labels = {r.doc_id: r.lang for r in table(spark, data_dir, "documents").select("doc_id", "lang").collect()}
     rows = language.language_job(spark, data_dir).collect()
