@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clientele.plans import lines, rfm, sales
-from conftest import sf_dir
+from support import sf_dir
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])

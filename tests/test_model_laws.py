@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clientele.plans import baskets, cltv, crm, lifetime, rfm
-from conftest import sf_dir
+from support import sf_dir
 
 
 @pytest.fixture(scope="module")

@@ -8,7 +8,7 @@ import pytest
 
 from clientele.operators import fitting
 from clientele.plans import cltv, lifetime
-from conftest import sf_dir
+from support import sf_dir
 
 
 @pytest.mark.parametrize("job", [lifetime.fit_repeat_purchases_job, lifetime.fit_bgnbd_job])

@@ -8,7 +8,7 @@ import pytest
 from clientele.plans import (baskets, baskets_sql, cltv, cltv_sql, cohorts, cohorts_sql, lifetime,
                              lifetime_sql, lines, lines_sql, personas, personas_sql, rfm, rfm_sql,
                              pareto, sales)
-from conftest import assert_same_rows, duck, sf_dir
+from support import assert_same_rows, duck, sf_dir
 
 CASES = {
     "load_sheet_lines": (lines.load_sheet_lines_job, lines_sql.LOAD_SHEET_LINES_SQL),

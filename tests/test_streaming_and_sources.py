@@ -17,7 +17,7 @@ from clientele.plans import cohorts, lines as line_jobs, rfm
 from clientele.sources.legacy import conform_legacy
 from clientele.sources.tables import read_sheet_lines
 from clientele.streaming import incremental
-from conftest import rows_of_spark, sf_dir
+from support import rows_of_spark, sf_dir
 
 
 def _split_into_files(spark, folder, n_parts):
