@@ -19,6 +19,8 @@ from clientele.sources.tables import (CANONICAL_COLUMNS, canonical, read_sheet_l
                                       write_lines_by_sheet)
 
 DEFAULT_SHEET = "2010-2011"
+#: Copies of one line that a task writes at a time.
+COPIES_A_TASK = 10_000
 
 
 def prepared_lines(spark: SparkSession, data_dir: str, sheet: str | None = DEFAULT_SHEET,
@@ -101,6 +103,36 @@ def sheet_overlap_lines_job(spark: SparkSession, data_dir: str, first: str = "20
         .where((F.col("n_first") > 0) & (F.col("n_second") > 0)))
 
 
+def combine_sheets(lines: DataFrame, sheet: str = "sheet") -> DataFrame:
+    """One history from overlapping exports: each line as often as the export with most copies has it.
+
+    Lines are copies of each other when all canonical columns are equal, nulls counting as equal.
+    Repeats within one sheet stay, and a line that several sheets hold is not counted again for
+    each. Every sheet has its own count beside the others', so copies are added up before the
+    one shuffle. Lines with very many copies are written out by several tasks.
+    """
+    names = [row[0] for row in lines.select(sheet).distinct().collect()]
+    if not names:
+        return canonical(lines)
+    per_sheet = F.array(*[F.count_if(F.col(sheet).eqNullSafe(F.lit(name))) for name in names])
+    typed = lines.select(*[F.col(c).cast(t).alias(c) for c, t in canonical(lines).dtypes], sheet)
+    counted = typed.groupBy(*CANONICAL_COLUMNS).agg(F.array_max(per_sheet).alias("copies"))
+    few = F.col("copies") <= COPIES_A_TASK
+    pieces = counted.where(~few).withColumn("start", F.explode(F.sequence(
+        F.lit(0).cast("bigint"), F.col("copies") - 1, F.lit(COPIES_A_TASK).cast("bigint"))))
+    pieces = pieces.repartition(*CANONICAL_COLUMNS, "start").withColumn(
+        "copies", F.least(F.col("copies") - F.col("start"), F.lit(COPIES_A_TASK))).drop("start")
+    return counted.where(few).unionByName(pieces).select(
+        *CANONICAL_COLUMNS, F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).drop("col")
+
+
+def combined_line_history_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The lines of all yearly sheets as one history, written as a table and read back."""
+    path = out_dir or output_dir(spark, "combined_lines")
+    export_table(combine_sheets(read_table(spark, data_dir, "invoice_lines")), path)
+    return spark.read.parquet(path)
+
+
 def conform_legacy_lines_job(spark: SparkSession, data_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Legacy lines in the canonical schema; rows that do not parse are quarantined.

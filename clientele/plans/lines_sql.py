@@ -34,6 +34,13 @@ HAVING count(*) FILTER (WHERE sheet = '2009-2010') > 0
    AND count(*) FILTER (WHERE sheet = '2010-2011') > 0
 """
 
+# A line as often as the sheet with most copies of it has it.
+COMBINED_LINE_HISTORY_SQL = f"""
+WITH per_sheet AS (SELECT {CANONICAL}, sheet, count(*) AS n FROM invoice_lines GROUP BY ALL),
+most AS (SELECT {CANONICAL}, max(n) AS copies FROM per_sheet GROUP BY {CANONICAL})
+SELECT {CANONICAL} FROM most, unnest(range(copies))
+"""
+
 PRODUCT_NAMES_SQL = f"""
 SELECT stock_code, description FROM (
   SELECT stock_code, description,
@@ -121,6 +128,27 @@ COUNTRY_CUSTOMERS_SQL = PREPARED + """
 SELECT DISTINCT customer_id FROM prepared WHERE country = 'Germany'
 """
 
+# Cancellations that reverse no purchase: the largest excess over the purchases up to any moment.
+NET_CUSTOMER_REVENUE_SQL = f"""
+WITH moves AS (
+  SELECT customer_id, stock_code, price, abs(quantity) AS units, invoice_date, contains(invoice, 'C') AS cancels
+  FROM ({SHEET_LINES_SQL}) WHERE {COMPLETE}
+    AND ((quantity > 0 AND NOT contains(invoice, 'C')) OR (quantity < 0 AND contains(invoice, 'C')))),
+running AS (
+  SELECT *, sum(CASE WHEN cancels THEN 1 ELSE -1 END) OVER (
+    PARTITION BY customer_id, stock_code, price, units ORDER BY invoice_date, cancels
+    ROWS UNBOUNDED PRECEDING) AS excess
+  FROM moves),
+groups AS (
+  SELECT customer_id, units * price AS amount, count(*) FILTER (WHERE NOT cancels) AS bought,
+         count(*) FILTER (WHERE cancels) AS cancelled,
+         count(*) FILTER (WHERE cancels) - greatest(0, max(excess)) AS n_reversed
+  FROM running GROUP BY customer_id, stock_code, price, units)
+SELECT customer_id, sum(amount * bought) AS gross_revenue, sum(amount * (bought - n_reversed)) AS net_revenue,
+       CAST(sum(cancelled) AS BIGINT) AS n_cancellations, CAST(sum(n_reversed) AS BIGINT) AS n_reversed
+FROM groups GROUP BY customer_id HAVING sum(bought) > 0
+"""
+
 # Streamed daily sales: kept lines, no capping.
 STREAM_DAILY_SALES_SQL = f"""
 WITH {OUTLIER_FENCE_ROWS_CTE}

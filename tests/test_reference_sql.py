@@ -7,7 +7,7 @@ import pytest
 
 from clientele.plans import (baskets, baskets_sql, cltv, cltv_sql, cohorts, cohorts_sql, lifetime,
                              lifetime_sql, lines, lines_sql, personas, personas_sql, rfm, rfm_sql,
-                             pareto, sales)
+                             pareto, returns, sales)
 from support import assert_same_rows, duck, sf_dir
 
 CASES = {
@@ -20,6 +20,8 @@ CASES = {
     "prepared_lines": (lines.prepared_lines_job, rfm_sql.PREPARED_LINES_SQL),
     "repeated_line_groups": (lines.repeated_line_groups_job, lines_sql.REPEATED_LINE_GROUPS_SQL),
     "sheet_overlap_lines": (lines.sheet_overlap_lines_job, lines_sql.SHEET_OVERLAP_LINES_SQL),
+    "combined_line_history": (lines.combined_line_history_job, lines_sql.COMBINED_LINE_HISTORY_SQL),
+    "net_customer_revenue": (returns.net_customer_revenue_job, lines_sql.NET_CUSTOMER_REVENUE_SQL),
     "product_names": (lines.product_names_job, lines_sql.PRODUCT_NAMES_SQL),
     "country_line_counts": (lines.country_line_counts_job, lines_sql.COUNTRY_LINE_COUNTS_SQL),
     "entity_counts": (sales.entity_counts_job, lines_sql.ENTITY_COUNTS_SQL),
