@@ -154,10 +154,19 @@ def fit_bgnbd(summary: DataFrame, penalizer: float = DEFAULT_PENALIZER,
     return BetaGeoParams(r, alpha * scale, a, b, obj)
 
 
+def alive_probability(x: Column, t_x: Column, T: Column, params: BetaGeoParams) -> Column:
+    """Probability that a customer has not dropped out by now; 1 before the first repeat purchase."""
+    r, alpha, a, b = params.r, params.alpha, params.a, params.b
+    xd = x.cast("double")
+    odds = F.lit(a) / (F.lit(b - 1.0) + xd) * F.pow((F.lit(alpha) + T) / (F.lit(alpha) + t_x), F.lit(r) + xd)
+    return F.when(x > 0, F.lit(1.0) / (F.lit(1.0) + odds)).otherwise(F.lit(1.0))
+
+
 def expected_purchases(x: Column, t_x: Column, T: Column, t: Column | float,
                        params: BetaGeoParams) -> Column:
     """Expected purchases in the next ``t`` weeks (conditional on x, t_x, T)."""
     r, alpha, b = params.r, params.alpha, params.b
+    # The formula has a removable gap at a = 1.
     a = params.a if abs(params.a - 1.0) > 1e-9 else 1.0 + 1e-9
     t = F.lit(float(t)) if not isinstance(t, Column) else t
     xd = x.cast("double")
@@ -165,10 +174,7 @@ def expected_purchases(x: Column, t_x: Column, T: Column, t: Column | float,
     c = F.lit(a + b - 1.0) + xd
     series = hyp2f1_series(F.lit(a + b - 1.0 - r), F.lit(a - 1.0), c, z, series_terms(z))
     h = F.pow(F.lit(1.0) - z, F.lit(a - 1.0)) * series
-    odds = F.lit(a) / (F.lit(b - 1.0) + xd) * F.pow((F.lit(alpha) + T) / (F.lit(alpha) + t_x),
-                                                    F.lit(r) + xd)
-    denom = F.lit(1.0) + F.when(x > 0, odds).otherwise(F.lit(0.0))
-    e = c / F.lit(a - 1.0) * (F.lit(1.0) - h) / denom
+    e = c / F.lit(a - 1.0) * (F.lit(1.0) - h) * alive_probability(x, t_x, T, params)
     return F.when(t <= 0, F.lit(0.0)).otherwise(e)
 
 
@@ -268,17 +274,22 @@ def expected_order_value(x: Column, m: Column, params: GammaGammaParams) -> Colu
             / (F.lit(params.p) * xd + F.lit(params.q - 1.0)))
 
 
-def predicted_clv(x: Column, t_x: Column, T: Column, m: Column, bg: BetaGeoParams,
-                  gg: GammaGammaParams, months: int = 6, discount: float = 0.01) -> Column:
-    """Discounted value over ``months``: V·Σ_i [E(4.345·i) − E(4.345·(i−1))]/(1+d)^i."""
-    value = expected_order_value(x, m, gg)
+def discounted_purchases(x: Column, t_x: Column, T: Column, bg: BetaGeoParams, months: int = 6,
+                         discount: float = 0.01) -> Column:
+    """Expected purchases over ``months``, each month's discounted: Σ_i [E(4.345·i) − E(4.345·(i−1))]/(1+d)^i."""
     total = F.lit(0.0)
     prev = F.lit(0.0)
     for i in range(1, months + 1):
         cur = expected_purchases(x, t_x, T, WEEKS_PER_MONTH * i, bg)
         total = total + (cur - prev) / F.lit((1.0 + discount) ** i)
         prev = cur
-    return value * total
+    return total
+
+
+def predicted_clv(x: Column, t_x: Column, T: Column, m: Column, bg: BetaGeoParams,
+                  gg: GammaGammaParams, months: int = 6, discount: float = 0.01) -> Column:
+    """Discounted value over ``months``: expected order value times :func:`discounted_purchases`."""
+    return expected_order_value(x, m, gg) * discounted_purchases(x, t_x, T, bg, months, discount)
 
 
 # Parameter estimates published with the two model papers (CDNOW data, weeks),
@@ -333,11 +344,12 @@ def fit_gamma_gamma_job(spark, data_dir: str, sheet: str = "2010-2011",
     return params_frame(spark, fit_gamma_gamma(summary_of(spark, data_dir, sheet)[1], penalizer))
 
 
-def repeat_day_summary(lines: DataFrame) -> DataFrame:
+def repeat_day_summary(lines: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Per customer, one-time buyers included: ``x`` purchase days after the first,
     ``t_x`` weeks from the first to the last of them, ``T`` weeks since the first.
 
-    A purchase day is a calendar date with a line, however many invoices it has.
+    A purchase day is a calendar date with a line, however many invoices it has. ``T`` runs to
+    ``as_of``, by default two days after the latest line.
     """
     from clientele.plans.rfm import ANALYSIS_OFFSET_DAYS
     days = (lines.where(F.col("customer_id").isNotNull())
@@ -345,8 +357,11 @@ def repeat_day_summary(lines: DataFrame) -> DataFrame:
     per_customer = days.groupBy("customer_id").agg(
         (F.count(F.lit(1)) - 1).alias("x"), F.min("day").alias("first"),
         F.max("day").alias("last")).persist(StorageLevel.MEMORY_AND_DISK)
-    latest = per_customer.agg(F.max("last")).collect()[0][0]
-    end = F.date_add(F.lit(latest).cast("date"), ANALYSIS_OFFSET_DAYS)
+    if as_of is None:
+        latest = per_customer.agg(F.max("last")).collect()[0][0]
+        end = F.date_add(F.lit(latest).cast("date"), ANALYSIS_OFFSET_DAYS)
+    else:
+        end = F.lit(as_of)
     return per_customer.select(
         "customer_id", "x", (F.date_diff("last", "first") / DAYS_PER_WEEK).alias("t_x"),
         (F.date_diff(end, "first") / DAYS_PER_WEEK).alias("T"))

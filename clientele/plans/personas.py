@@ -79,6 +79,25 @@ def classify_users(new_users: DataFrame, personas: DataFrame) -> DataFrame:
     return keyed.join(personas.select("persona", "price", "segment"), "persona", "left").select("uid", "persona", "price", "segment")
 
 
+def acquisition_value(users: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per persona: registered users, how many of them ever buy, and revenue per registered user.
+
+    Users without a persona (a null or out-of-range attribute) are left out, as are purchases by
+    unknown users. Purchases are summed per user before they meet the users, so every user counts
+    once however often they buy. A purchase without a price counts, but adds nothing.
+    """
+    per_user = purchases.groupBy("uid").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("price").cast("decimal(38,10)")).alias("spent"))
+    banded = users.withColumn("age_band", age_band(F.col("age")))
+    known = banded.select("uid", persona_key(banded).alias("persona")).where("persona is not null")
+    revenue = F.coalesce(F.sum("spent").cast("double"), F.lit(0.0))
+    return known.join(per_user, "uid", "left").groupBy("persona").agg(
+        F.count(F.lit(1)).alias("n_users"), F.count("n").alias("n_buyers"),
+        (F.count("n") / F.count(F.lit(1))).alias("conversion"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_purchases"), revenue.alias("revenue"),
+        (revenue / F.count(F.lit(1))).alias("revenue_per_user"))
+
+
 def drill_down(rows: DataFrame, dims: Sequence[str] = ("country", "device", "gender", "age_band"),
                measure: str = "price") -> DataFrame:
     """Mean and count of ``measure`` for each prefix of ``dims`` (a rollup without the
@@ -155,3 +174,9 @@ def classify_new_users_job(spark, data_dir: str) -> DataFrame:
 def persona_drill_down_job(spark, data_dir: str) -> DataFrame:
     """Mean price and count by country, then adding device, gender and age band."""
     return drill_down(complete_rows(persona_input_join(*_tables(spark, data_dir))))
+
+
+def persona_acquisition_value_job(spark, data_dir: str) -> DataFrame:
+    """Conversion and revenue per registered user of each persona, non-buyers included."""
+    purchases, users = _tables(spark, data_dir)
+    return acquisition_value(users, purchases)

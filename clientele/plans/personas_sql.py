@@ -72,3 +72,14 @@ GROUP BY country, device, gender
 UNION ALL
 SELECT 4, country, device, gender, age_band, avg(price), count(*) FROM banded
 GROUP BY country, device, gender, age_band"""
+
+PERSONA_ACQUISITION_VALUE_SQL = f"""
+WITH known AS (
+  SELECT uid, {KEY} AS persona FROM (SELECT *, {BAND.format(a='age')} AS age_band FROM users)
+  WHERE country IS NOT NULL AND device IS NOT NULL AND gender IS NOT NULL AND age_band IS NOT NULL),
+joined AS (SELECT persona, known.uid, p.uid AS buyer, price FROM known LEFT JOIN purchases p ON p.uid = known.uid)
+SELECT persona, count(DISTINCT uid) AS n_users, count(DISTINCT buyer) AS n_buyers,
+       count(DISTINCT buyer) / count(DISTINCT uid) AS conversion, count(buyer) AS n_purchases,
+       coalesce(sum(price), 0.0) AS revenue, coalesce(sum(price), 0.0) / count(DISTINCT uid) AS revenue_per_user
+FROM joined GROUP BY persona
+"""

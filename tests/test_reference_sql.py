@@ -78,6 +78,8 @@ CASES = {
     "persona_tiers_fixed_edges": (personas.persona_tiers_fixed_edges_job,
                                   personas_sql.PERSONA_TIERS_FIXED_EDGES_SQL),
     "classify_new_users": (personas.classify_new_users_job, personas_sql.CLASSIFY_NEW_USERS_SQL),
+    "persona_acquisition_value": (personas.persona_acquisition_value_job,
+                                  personas_sql.PERSONA_ACQUISITION_VALUE_SQL),
     "persona_drill_down": (personas.persona_drill_down_job, personas_sql.PERSONA_DRILL_DOWN_SQL),
     "lifetime_summary": (lifetime.lifetime_summary_job, lifetime_sql.LIFETIME_SUMMARY_SQL),
     "expected_order_value_fixed": (lifetime.expected_order_value_fixed_job,
