@@ -22,6 +22,8 @@ from clientele.operators.ordering import exact_min_count, with_positions
 from clientele.session import output_dir
 
 DEFAULT_MIN_SUPPORT = 0.01
+#: Rules that one task makes out of its itemsets, roughly.
+RULES_A_TASK = 2_000_000
 
 
 def baskets(lines: DataFrame, item: str = "stock_code") -> DataFrame:
@@ -161,14 +163,40 @@ def association_rules(itemsets: DataFrame, max_rules: int | None = None) -> Data
     return with_items(rule_numbers(numbered), numbered)
 
 
-def ranked_rules(itemsets: DataFrame) -> DataFrame:
-    """All rules with ``rank`` 1.. by lift and support (descending), then by the
-    antecedents' and the consequents' comma-joined text.
+def _tasks_for_rules(numbered: DataFrame) -> int:
+    configured = int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, rule_count(numbered) // RULES_A_TASK)
 
-    Only numbers are sorted, and rules are written before the sort, which reads its input
-    twice. A row's rank is its place in its partition plus the sizes of those before.
+
+def rule_splits(numbered: DataFrame, n_tasks: int) -> DataFrame:
+    """Every split of every itemset of size >= 2 as five integers: the text ranks ``a`` and ``c`` of
+    antecedents and consequents, and the baskets ``n_union``, ``n_a`` and ``n_c`` that hold the
+    itemset and its halves.
+
+    An itemset of k items gives 2^k - 2 rules, so a small table of itemsets is dealt over ``n_tasks``.
+    """
+    hashes = F.transform("itemset", lambda item: F.xxhash64(item))
+    subsets = F.aggregate(hashes, F.array(F.lit(0).cast("bigint")), lambda keys, item: F.concat(
+        keys, F.transform(keys, lambda key: key.bitwiseXOR(item))))
+    # The first and the last subset are the empty set and the itemset itself.
+    halves = F.slice(subsets, F.lit(2), F.size(subsets) - 2)
+    split = (numbered.where("itemset_size > 1").repartition(n_tasks, "text_rank")
+             .select("key", F.col("n_baskets").cast("int").alias("n_union"), F.explode(halves).alias("a_key"))
+             .withColumn("c_key", F.col("key").bitwiseXOR(F.col("a_key"))))
+    for half in "ac":
+        split = split.join(numbered.select(F.col("key").alias(f"{half}_key"), F.col("text_rank").cast("int").alias(half),
+                                           F.col("n_baskets").cast("int").alias(f"n_{half}")), f"{half}_key")
+    return split.select("a", "c", "n_union", "n_a", "n_c")
+
+
+def ranked_rules(itemsets: DataFrame, n_baskets: int) -> DataFrame:
+    """All rules with ``rank`` 1.. by lift and support (descending), then by the antecedents' and the
+    consequents' comma-joined text. ``n_baskets`` is the number of baskets the itemsets come from.
+
+    Rules are never sorted as a whole. Those with the same antecedents, support and consequent count
+    follow each other in the ranking; such groups are counted, the far smaller table of groups is
+    put in order, and a rule's rank is its group's place plus its own within the group.
     """
-    numbered = numbered_itemsets(itemsets.persist(StorageLevel.MEMORY_AND_DISK))
     spark = itemsets.sparkSession
 
     def written(df: DataFrame, name: str) -> DataFrame:
@@ -176,18 +204,27 @@ def ranked_rules(itemsets: DataFrame) -> DataFrame:
         df.write.parquet(path)
         return spark.read.parquet(path)
 
-    numbered = written(numbered, "itemsets")
-    rules = written(rule_numbers(numbered), "rules")
-    in_order = rules.orderBy(F.desc("lift"), F.desc("support"), "a_text", "c_text")
-    rules = written(in_order.withColumn("_row", F.monotonically_increasing_id()), "ranked_rules")
-    part = F.shiftright("_row", 33)
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = rules.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")).select(
-        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    place = F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
-    ranked = rules.withColumn("_part", part).join(sizes, "_part").withColumn(
-        "rank", (F.col("_before") + place + 1).cast("int"))
-    return with_items(ranked, numbered, "rank")
+    numbered = written(numbered_itemsets(itemsets.persist(StorageLevel.MEMORY_AND_DISK)), "itemsets")
+    n_tasks = _tasks_for_rules(numbered)
+    rules = written(rule_splits(numbered, n_tasks), "rules")
+    group = ["a", "n_union", "n_c"]
+    n = F.lit(float(n_baskets))
+    groups = written(rules.groupBy(*group, "n_a").agg(F.count(F.lit(1)).alias("size")).withColumn(
+        "lift", F.col("n_union") * n / (F.col("n_a").cast("double") * F.col("n_c"))), "rule_groups")
+    placed = with_positions(groups, [("lift", False), ("n_union", False), "a"], weight="size", out="before")
+    within = Window.partitionBy(*group).orderBy("c")
+    ranked = rules.repartition(n_tasks, *group).withColumn("place", F.row_number().over(within)).join(placed.select(*group, "lift", "before"), group)
+    for half, name in (("a", "antecedents"), ("c", "consequents")):
+        ranked = ranked.join(numbered.select(F.col("text_rank").cast("int").alias(half), F.col("itemset").alias(name)), half)
+    a_support, c_support, support = (F.col(c) / n for c in ("n_a", "n_c", "n_union"))
+    confidence = support / a_support
+    return ranked.select(
+        "antecedents", "consequents", a_support.alias("antecedent_support"), c_support.alias("consequent_support"),
+        support.alias("support"), confidence.alias("confidence"), "lift",
+        (support - a_support * c_support).alias("leverage"),
+        F.when(F.col("n_union") == F.col("n_a"), F.lit(float("inf")))
+        .otherwise((F.lit(1.0) - c_support) / (F.lit(1.0) - confidence)).alias("conviction"),
+        (F.col("before") + F.col("place")).cast("int").alias("rank"))
 
 
 def with_rule_text(rules: DataFrame) -> DataFrame:
@@ -257,7 +294,7 @@ def country_basket_rules_job(spark, data_dir: str, country: str = "Germany",
                              min_support: float = DEFAULT_MIN_SUPPORT) -> DataFrame:
     """Rules over one country's invoices, ranked by lift."""
     lines = _prepared(spark, data_dir, sheet).where(F.col("country") == F.lit(country))
-    return ranked_rules(frequent_itemsets(baskets(lines), min_support)[0])
+    return ranked_rules(*frequent_itemsets(baskets(lines), min_support))
 
 
 TIERS = ("A", "B", "C")

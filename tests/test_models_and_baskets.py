@@ -171,13 +171,17 @@ def test_rules_match_brute_force(spark):
 def test_mirror_rules_tie_and_rank_by_text(spark):
     rng = random.Random(6)
     basket_list = [rng.sample(list("abcdefg"), rng.randint(1, 5)) for _ in range(49)]
-    sets, _ = baskets.frequent_itemsets(_basket_frame(spark, basket_list), 0.02)
-    rules = baskets.ranked_rules(sets).collect()
+    sets, n = baskets.frequent_itemsets(_basket_frame(spark, basket_list), 0.02)
+    rules = baskets.ranked_rules(sets, n).collect()
     lift = {(tuple(r["antecedents"]), tuple(r["consequents"])): r["lift"] for r in rules}
     assert len(lift) == len(rules) and all(lift[c, a] == v for (a, c), v in lift.items())
     order = sorted(rules, key=lambda r: (-r["lift"], -r["support"], ",".join(r["antecedents"]),
                                          ",".join(r["consequents"])))
     assert [r["rank"] for r in order] == list(range(1, len(rules) + 1))
+    plain = {tuple(map(str, r[:2])): r for r in baskets.association_rules(sets).collect()}
+    assert len(plain) == len(rules)
+    for r in rules:
+        assert r[2:-1] == pytest.approx(plain[tuple(map(str, r[:2]))][2:])
 
 
 def test_baskets_use_summed_quantity_and_keep_empty_invoices(spark):
