@@ -44,25 +44,39 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
-class ByteBpe:
+class Vocabulary:
+    """The bytes of every token of a byte-level BPE tokenizer file."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            self.file = json.load(file)
+        letters = byte_letters()
+        self.ids = self.file["model"]["vocab"]
+        self.special = {t["content"]: t["id"] for t in self.file["added_tokens"]}
+        self.bytes = np.array([b""] * (1 + max([*self.ids.values(), *self.special.values()])), dtype=object)
+        for token, i in self.ids.items():
+            self.bytes[i] = bytes(letters[c] for c in token)
+        for text, i in self.special.items():
+            self.bytes[i] = text.encode()
+
+    def decode(self, ids: Iterable[int]) -> str:
+        """The text of the ids, special tokens included; broken characters become U+FFFD."""
+        return b"".join(self.bytes[np.fromiter(ids, np.int64)]).decode("utf-8", "replace")
+
+
+class ByteBpe(Vocabulary):
     """A byte-level BPE model, read from its tokenizer file, that encodes and decodes exactly."""
 
     def __init__(self, path: str, special: bool = True):
         """With ``special``, the strings of special tokens inside a text become those tokens."""
-        with open(path, encoding="utf-8") as file:
-            model = json.load(file)
-        letters = byte_letters()
-        ids = model["model"]["vocab"]
-        raw = {i: bytes(letters[c] for c in token) for token, i in ids.items()}
-        added = {t["content"]: t["id"] for t in model["added_tokens"]}
-        self.bytes = np.array([b""] * (1 + max([*raw, *added.values()])), dtype=object)
-        for i, token in [*raw.items(), *((i, text.encode()) for text, i in added.items())]:
-            self.bytes[i] = token
-        self.added = added if special else {}
+        super().__init__(path)
+        ids = self.ids
+        raw = {i: self.bytes[i] for i in ids.values()}
+        self.added = self.special if special else {}
         self.split = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         self.ranks: dict[tuple[int, int], int] = {}
         parts: dict[int, tuple[int, int]] = {}
-        for rank, merge in enumerate(model["model"]["merges"]):
+        for rank, merge in enumerate(self.file["model"]["merges"]):
             left, right = merge if isinstance(merge, list) else merge.split(" ")
             pair = ids[left], ids[right]
             self.ranks[pair] = rank
@@ -72,7 +86,9 @@ class ByteBpe:
         self.left_edge = {i: [(i, math.inf)] for i in raw}
         self.automaton = ahocorasick.Automaton()
         self.whole: dict[str, int] = {}
-        self.together: dict[tuple[int, int], bool] = {}
+        # Pairs are single numbers: the left token times the vocabulary's size, plus the right one.
+        self.size = len(self.bytes)
+        self.together: dict[int, bool] = {}
         for i in sorted(raw, key=lambda i: self.ranks.get(parts.get(i), -1)):
             if i in parts:
                 left, right = parts[i]
@@ -89,6 +105,7 @@ class ByteBpe:
             self.whole[text] = i
             self.automaton.add_word(text, (len(text), i))
         self.automaton.make_automaton()
+        del self.file, self.ids
 
     def compatible(self, left: int, right: int, before: float = math.inf) -> bool:
         """Whether the two tokens stay apart where they meet, as far as merges ranked under ``before`` go.
@@ -108,24 +125,23 @@ class ByteBpe:
         token = self.whole.get(piece)
         if token is not None:
             return [token]
-        last: list[int] = [-1] * (len(piece) + 1)
-        sizes = [0] * (len(piece) + 1)
-        together = self.together
+        size_of_all, together = self.size, self.together
+        # The place before the first byte is the list's end, which index -1 reaches.
+        last = [-1] * len(piece) + [size_of_all * size_of_all]
         for end, (size, token) in self.automaton.iter(piece):
-            end += 1
             if last[end] < 0:
-                if size < end:
-                    pair = last[end - size], token
-                    fits = together.get(pair)
-                    if fits is None:
-                        fits = together[pair] = self.compatible(*pair)
-                    if not fits:
-                        continue
-                last[end], sizes[end] = token, size
-        found, at = [], len(piece)
-        while at:
-            found.append(last[at])
-            at -= sizes[at]
+                pair = last[end - size] + token
+                fits = together.get(pair)
+                if fits is None:
+                    left = pair // size_of_all
+                    fits = together[pair] = left == size_of_all or self.compatible(left, token)
+                if fits:
+                    last[end] = token * size_of_all
+        found, at = [], len(piece) - 1
+        while at >= 0:
+            token = last[at] // size_of_all
+            found.append(token)
+            at -= len(self.bytes[token])
         return found[::-1]
 
     def encode_plain(self, text: str) -> list[int]:
@@ -137,11 +153,9 @@ class ByteBpe:
             pieces = [text]
         else:
             pieces = PIECE.findall(text)
-        return [i for piece in pieces for i in self.encode_piece(piece.encode().decode("latin-1"))]
-
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of the ids, special tokens included; broken characters become U+FFFD."""
-        return b"".join(self.bytes[np.fromiter(ids, np.int64)]).decode("utf-8", "replace")
+        if not text.isascii():
+            pieces = [piece.encode().decode("latin-1") for piece in pieces]
+        return self.encode_piece(pieces[0]) if len(pieces) == 1 else [i for piece in pieces for i in self.encode_piece(piece)]
 
 
 def words_of(text: str) -> list[str]:
@@ -199,6 +213,11 @@ def gather(values: np.ndarray, starts: np.ndarray, rows: np.ndarray) -> tuple[np
     return values[np.repeat(first - (ends - sizes), sizes) + np.arange(total)], sizes
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``rows`` rows, to hold fewer texts at a time."""
+    return (batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))
+
+
 def encode_texts(docs: DataFrame, model: str, special: bool = True) -> DataFrame:
     """doc_id and ``ids`` (array of int) of every row of ``docs`` (doc_id, text).
 
@@ -208,7 +227,7 @@ def encode_texts(docs: DataFrame, model: str, special: bool = True) -> DataFrame
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTable(ByteBpe(model, special))
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [words.encode(text or "") for text in batch.column("text").to_pylist()]
             ends = np.cumsum([0, *map(len, found)])
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, np.empty(0, np.int32)]), pa.int32()))
@@ -221,8 +240,8 @@ def encode_texts(docs: DataFrame, model: str, special: bool = True) -> DataFrame
 def decode_ids(encoded: DataFrame, model: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with ``text``, the decoded ids; null ids give an empty text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(model)
-        for batch in batches:
+        bpe = Vocabulary(model)
+        for batch in in_slices(batches):
             rows = batch.column("ids")
             texts = [bpe.decode(row.values.to_numpy()) if row.is_valid else "" for row in rows]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), rows, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
