@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from clientele.llm.common import table
+from clientele.llm.common import in_slices, table
 
 MODEL = "byte_bpe_50k.json"
 #: Words held by one Python worker before it starts anew.
@@ -213,11 +213,6 @@ def gather(values: np.ndarray, starts: np.ndarray, rows: np.ndarray) -> tuple[np
     return values[np.repeat(first - (ends - sizes), sizes) + np.arange(total)], sizes
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """The batches in parts of at most ``rows`` rows, to hold fewer texts at a time."""
-    return (batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))
-
-
 def encode_texts(docs: DataFrame, model: str, special: bool = True) -> DataFrame:
     """doc_id and ``ids`` (array of int) of every row of ``docs`` (doc_id, text).
 
