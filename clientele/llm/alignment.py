@@ -14,16 +14,20 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from clientele.llm.bpe import SPACE_RUN, ByteBpe, gather
+from clientele.llm.bpe import PIECE, SPACE_RUN, Vocabulary, gather
 from clientele.llm.common import in_slices, stored, table
 
 BYTE_MODEL, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -44,54 +48,83 @@ class Aligner(dict):
 
     def __init__(self, byte_model: str, piece_model: str, most: int = MOST_WORDS):
         super().__init__()
-        self.a = ByteBpe(byte_model, special=False)
+        vocabulary = Vocabulary(byte_model)
+        ranks = {vocabulary.bytes[i]: i for i in vocabulary.ids.values()}
+        self.a = tiktoken.Encoding("byte-level", pat_str=PIECE.pattern, mergeable_ranks=ranks, special_tokens={})
+        merged = [vocabulary.ids["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in vocabulary.file["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError(f"{byte_model}: ids don't follow the order of the merges")
+        self.byte_model, self.a_bytes = byte_model, vocabulary.bytes
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_model)
         pieces = (self.b.id_to_piece(i) for i in range(self.b.vocab_size()))
         self.b_bytes = np.array([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                                  for i, p in enumerate(pieces)], dtype=object)
-        self.sizes = [np.array([len(t) for t in tokens], np.int64) for tokens in (self.a.bytes, self.b_bytes)]
+        self.sizes = [np.array([len(t) for t in tokens], np.int64) for tokens in (self.a_bytes, self.b_bytes)]
+        # Ids as text, with the sign that follows them inside a side, after it, and after a word.
+        self.names = [[np.array([f"{i}{sign}" for i in range(len(size))], dtype=object) for sign in signs]
+                      for size, signs in zip(self.sizes, (",|", ",;\n"))]
         self.most = most
         self.restart()
 
     def restart(self) -> None:
         self.clear()
-        self.a.together.clear()
         self.groups: list[str] = []
         self.unspelt: set[int] = set()
         self.counts = array("q")
         self.links, self.starts = array("q"), array("q", [0])
 
+    @cached_property
+    def own_a(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_file(self.byte_model)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def encode_a(self, text: str) -> list[int]:
+        if not text.isascii() and any(category(c) == "Cn" for c in text):
+            # Letters newer than some tables: only the tokenizer's own library knows what it takes them for.
+            return self.own_a.encode(text, add_special_tokens=False).ids
+        return self.a.encode_ordinary(text)
+
     def learn(self, words: list[str]) -> None:
         """Align new words, each read with a space before it, all at once."""
-        ids = [[self.a.encode_plain(" " + word) for word in words], self.b.encode(words, num_threads=1)]
+        ids = [[self.encode_a(" " + word) for word in words], self.b.encode(words, num_threads=1)]
         # A word whose pieces don't spell it out again, such as one with a U+2581, has no tokens.
-        spelt = [b"".join(self.b_bytes[found]) == b" " + word.encode() for word, found in zip(words, ids[1])]
-        ids = [[found if ok else [] for ok, found in zip(spelt, side)] for side in ids]
-        flat = [np.array([i for found in side for i in found], np.int64) for side in ids]
+        for i, word in enumerate(words):
+            self[word] = number = len(self)
+            if b"".join(self.b_bytes[ids[1][i]]) != b" " + word.encode():
+                self.unspelt.add(number)
+                ids[0][i] = ids[1][i] = []
+        n_tokens = [np.fromiter(map(len, side), np.int64, len(words)) for side in ids]
+        flat = [np.fromiter(chain.from_iterable(side), np.int64, n.sum()) for side, n in zip(ids, n_tokens)]
         ends = [np.cumsum(size[tokens]) for size, tokens in zip(self.sizes, flat)]
         edges = np.union1d(*ends)
         # Between two neighbouring edges lies one token of each side: a link.
         token = [np.searchsorted(end, edges) for end in ends]
-        cut = (ends[0][token[0]] == edges) & (ends[1][token[1]] == edges) if len(edges) else np.zeros(0, bool)
-        last_token = [np.cumsum([len(found) for found in side]) for side in ids]
-        word_of_link = np.searchsorted(last_token[0], token[0], "right")
+        is_cut = np.isin(edges, ends[0], assume_unique=True) & np.isin(edges, ends[1], assume_unique=True)
+        cuts = [t[is_cut] for t in token]
+        word_of_link = np.searchsorted(np.cumsum(n_tokens[0]), token[0], "right")
         n_links = np.bincount(word_of_link, minlength=len(words))
-        n_groups = np.bincount(word_of_link[cut], minlength=len(words))
+        n_groups = np.bincount(word_of_link[is_cut], minlength=len(words))
         self.links.frombytes((flat[0][token[0]] << ID_BITS | flat[1][token[1]]).tobytes())
         self.starts.frombytes((self.starts[-1] + np.cumsum(n_links)).tobytes())
-        self.counts.frombytes(np.column_stack([*([len(f) for f in side] for side in ids), n_groups, n_links]).astype(np.int64).tobytes())
-        names = [list(map(str, tokens.tolist())) for tokens in flat]
-        groups, begin = [], (0, 0)
-        for upto in zip(*(t[cut] + 1 for t in token)):
-            groups.append("|".join(",".join(n[i:j]) for n, i, j in zip(names, begin, upto)))
-            begin = upto
-        at = 0
-        for word, ok, n in zip(words, spelt, n_groups.tolist()):
-            if not ok:
-                self.unspelt.add(len(self))
-            self[word] = len(self)
-            self.groups.append(";".join(groups[at:at + n]))
-            at += n
+        self.counts.frombytes(np.column_stack([*n_tokens, n_groups, n_links]).astype(np.int64).tobytes())
+        texts = iter(self.group_texts(flat, cuts, np.cumsum(n_groups)[n_groups > 0] - 1))
+        self.groups += [next(texts) if n else "" for n in n_groups.tolist()]
+
+    def group_texts(self, flat: list[np.ndarray], cuts: list[np.ndarray], last_groups: np.ndarray) -> list[str]:
+        """The groups of each word as text. ``cuts`` has the last token of every group on either side."""
+        group = [np.searchsorted(cut, np.arange(len(tokens))) for cut, tokens in zip(cuts, flat)]
+        signs = [np.zeros(len(tokens), np.int64) for tokens in flat]
+        signs[0][cuts[0]] = signs[1][cuts[1]] = 1
+        signs[1][cuts[1][last_groups]] = 2
+        # A group's tokens of the first side stand before those of the second.
+        before = [np.append(-1, cuts[1])[group[0]] + 1, cuts[0][group[1]] + 1]
+        parts = np.empty(sum(map(len, flat)), dtype=object)
+        for names, tokens, sign, others in zip(self.names, flat, signs, before):
+            for kind, table_of in enumerate(names):
+                mine = np.flatnonzero(sign == kind)
+                parts[mine + others[mine]] = table_of[tokens[mine]]
+        return "".join(parts.tolist()).split("\n")[:-1]
 
     def numbers(self, texts: list[str]) -> list[list[int]]:
         """The words of each text by number; none for a text that one of the tokenizers can't spell."""
