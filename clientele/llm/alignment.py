@@ -31,9 +31,9 @@ from clientele.llm.bpe import PIECE, SPACE_RUN, Vocabulary, gather
 from clientele.llm.common import in_slices, stored, table
 
 BYTE_MODEL, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
-MOST_WORDS = 250_000
+MOST_WORDS = 120_000
 #: Characters and documents of one chunk; 64 times 1024 documents is what a bitmap can name.
-CHUNK_CHARACTERS, CHUNK_DOCS = 8_000_000, 65_536
+CHUNK_CHARACTERS, CHUNK_DOCS = 4_000_000, 65_536
 WORDS_A_PLANE = CHUNK_DOCS // 64
 #: A pair is one number, with the second id in the low bits; so are a pair and a place in its bitmaps.
 ID_BITS = PLACE_BITS = 20
