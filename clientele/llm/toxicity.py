@@ -1,18 +1,19 @@
 """Toxicity from a learnt lexicon, misspellings included.
 
-Words and word beginnings that are more frequent in labelled toxic documents than in clean ones
-form a lexicon, each with a weight from the labels. No share of all toxic texts is asked for, so
-that a rare language has its terms too. The lexicon's trie is walked together with a Levenshtein automaton of each new word, which finds
-the words one edit away. A match inside quotation marks counts apart from one in plain speech.
-What these weighted counts and the text's length say together is fitted to the labels.
+Words and word beginnings whose link with the toxic label can't be chance form a lexicon, each with
+a weight from the labels. No share of all toxic texts is asked for, so that a rare language has its
+terms too. The lexicon's trie is walked together with a Levenshtein automaton of each new word,
+which finds the words one edit away. A match inside quotation marks counts apart from one in plain
+speech. What these weighted counts and the text's length say together is fitted to the labels.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,16 +23,21 @@ from pyspark.sql import functions as F
 from clientele.llm.common import stored, table
 
 WORD = re.compile(r"\w+(?:[*@$]\w+)*")
-OPENING, CLOSING = "\"“„«‘", "\"”“»’"
+#: A quotation, which ends on the line where it begins.
+QUOTATION = re.compile('"[^"\\n]*"|“[^”\\n]*”|„[^“”\\n]*[“”]|«[^»\\n]*»|‘[^’\\n]*’')
 STEM_LETTERS = range(4, 8)
 LONGEST_TERM = 24
 LEAST_DOCS = 4
 LEAST_ODDS = 10.0
+#: The chance that any of the terms tried enters the lexicon without a link to the label.
+CHANCE = 0.01
 #: Odds at which a term weighs 1.
 FULL_ODDS = 200.0
 COUNTED_TERMS = 500_000
 FUZZY_LETTERS = 5
-WINDOW = 80
+KNOWN_WORDS = 200_000
+#: Labelled documents to learn from, taken by hash.
+LABELLED_ROWS = 20_000
 FIT_ROWS = 20_000
 FEATURES = ["plain", "misspelt", "quoted"]
 #: Starting weights (constant first, length last): plain abuse decides, a misspelling nearly so,
@@ -54,48 +60,55 @@ def terms(text: str) -> Counter:
 def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     """Terms that mark toxic texts in ``labelled`` (text, toxic; each text once), with their weights.
 
-    A term must occur in LEAST_DOCS toxic texts and be LEAST_ODDS times as frequent there as in
-    clean ones. Both are the same for a term of a rare language as for one of a common language.
-    A text's repetitions of a term count by their logarithm. The weight is the logarithm of the
-    odds, 1 at FULL_ODDS.
+    A term must be LEAST_ODDS times as frequent in toxic texts as in clean ones, and so many of the
+    texts with it must be toxic that chance explains none of the terms (CHANCE, over all terms in
+    LEAST_DOCS texts or more). More labels therefore make the lexicon surer, not longer. A text's
+    repetitions of a term count by their logarithm. The weight is the logarithm of the odds, 1 at
+    FULL_ODDS.
     """
     texts = labelled.where("text is not null and toxic is not null").select(
         "text", (F.col("toxic") == 1).alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(True, 0), sizes.get(False, 0)
-    if not n_toxic:
+    if not n_toxic or not n_clean:
         return {}
     share = n_toxic / (n_toxic + n_clean)
-    odds = (F.col("toxic") + share) / (F.col("clean") + (1 - share)) * (max(1, n_clean) / n_toxic)
-    least_odds = min(LEAST_ODDS, n_clean + 1)
-    found = _term_counts(texts).withColumn("odds", odds).where(
-        (F.col("texts") >= LEAST_DOCS) & (F.col("odds") >= least_odds)).collect()
+    counted = stored(_term_counts(texts).where(F.col("texts") + F.col("others") >= LEAST_DOCS), "toxic-terms")
+    n, part = F.col("texts") + F.col("others"), F.col("texts") / (F.col("texts") + F.col("others"))
+    # Chernoff's bound on finding so many toxic texts among n: exp(-surprise).
+    clean_part = F.when(part < 1, (1 - part) * F.log((1 - part) / (1 - share))).otherwise(0.0)
+    surprise = F.when(part > share, n * (part * F.log(part / share) + clean_part)).otherwise(0.0)
+    odds = (F.col("toxic") + share) / (F.col("clean") + (1 - share)) * (n_clean / n_toxic)
+    found = counted.withColumn("odds", odds).where(
+        (surprise >= math.log(max(1, counted.count()) / CHANCE)) & (F.col("odds") >= min(LEAST_ODDS, n_clean + 1))).collect()
     kept = _longest({r["term"]: r["texts"] for r in found})
     return {r["term"]: math.log(max(r["odds"], 2.0)) / math.log(FULL_ODDS) for r in found if r["term"] in kept}
 
 
 def _term_counts(texts: DataFrame) -> DataFrame:
-    """Per term the toxic ``texts`` that have it, and its damped frequency in toxic and clean ones."""
+    """Per term the toxic ``texts`` and the ``others`` that have it, and its damped frequency in both."""
+    sums_of = ["texts", "others", "toxic", "clean"]
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: dict[str, list[float]] = {}
 
         def rows() -> pd.DataFrame:
-            n, toxic, clean = np.array(list(seen.values()), float).reshape(-1, 3).T
-            return pd.DataFrame({"term": pd.Series(list(seen), dtype=object), "texts": n.astype(np.int64), "toxic": toxic, "clean": clean})
+            sums = np.array(list(seen.values()), float).reshape(-1, 4)
+            return pd.DataFrame({"term": pd.Series(list(seen), dtype=object), **dict(zip(sums_of, sums.T))})
 
         for batch in batches:
             for text, is_toxic in zip(batch["text"], batch["toxic"]):
                 for term, n in terms(text).items():
-                    sums = seen.setdefault(term, [0, 0.0, 0.0])
-                    sums[0] += is_toxic
-                    sums[1 if is_toxic else 2] += math.log2(1 + n)
+                    sums = seen.setdefault(term, [0, 0, 0.0, 0.0])
+                    sums[0 if is_toxic else 1] += 1
+                    sums[2 if is_toxic else 3] += math.log2(1 + n)
                 if len(seen) >= COUNTED_TERMS:
                     yield rows()
                     seen.clear()
         yield rows()
 
-    counted = texts.mapInPandas(count, "term string, texts long, toxic double, clean double")
-    return counted.groupBy("term").agg(*[F.sum(c).alias(c) for c in ("texts", "toxic", "clean")])
+    counted = texts.mapInPandas(count, "term string, " + ", ".join(f"{c} double" for c in sums_of))
+    return counted.groupBy("term").agg(*[F.sum(c).alias(c) for c in sums_of])
 
 
 def _longest(found: dict[str, int]) -> set[str]:
@@ -136,7 +149,7 @@ class Lexicon:
             for letter in word:
                 node = node.setdefault(letter, {})
             node[""] = word
-        self.cache: dict[str, tuple[int, float]] = {}
+        self.cache = Remembered(self.find)
 
     def near(self, word: str, edits: int = 1) -> str | None:
         """A term within ``edits`` of ``word``.
@@ -160,49 +173,46 @@ class Lexicon:
 
     def kind(self, word: str) -> int:
         """0: harmless, 1: a term, 2: a misspelt one."""
-        return self.match(word)[0]
-
-    def match(self, word: str) -> tuple[int, float]:
-        """The word's kind and the weight of the term that it matches."""
-        found = self.cache.get(word)
-        if found is None:
-            stem = next((s for n in self.stem_sizes if len(word) >= n and (s := word[:n] + "*") in self.weights), None)
-            if stem or word in self.words:
-                found = 1, self.weights[stem or word]
-            elif any((len(word), "^" + word[:n]) in self.halves or (len(word), word[-n:] + "$") in self.halves
-                     for n in self.half_sizes) and (near := self.near(word)):
-                found = 2, self.weights[near]
-            else:
-                found = 0, 0.0
-            if len(self.cache) >= 500_000:
-                self.cache.clear()
-            self.cache[word] = found
-        return found
+        return self.cache[word][0] if self.cache[word] else 0
+
+    def find(self, word: str) -> tuple[int, float] | None:
+        """The word's kind and the weight of the term that it matches, if any."""
+        stem = next((s for n in self.stem_sizes if len(word) >= n and (s := word[:n] + "*") in self.weights), None)
+        if stem or word in self.words:
+            return 1, self.weights[stem or word]
+        if any((len(word), "^" + word[:n]) in self.halves or (len(word), word[-n:] + "$") in self.halves
+               for n in self.half_sizes) and (near := self.near(word)):
+            return 2, self.weights[near]
+        return None
 
     def features(self, text: str | None) -> tuple[float, float, float, int]:
         """Weighted matches in plain speech, exact and misspelt, and in quotation marks; and the words."""
         lower = (text or "").lower()
         words = WORD.findall(lower)
         counts = [0.0, 0.0, 0.0]
-        if any(map(self.kind, set(words))):
-            for found in WORD.finditer(lower):
-                kind, weight = self.match(found[0])
-                if kind:
-                    quoted = in_quotes(lower[max(0, found.start() - WINDOW):found.start()],
-                                       lower[found.end():found.end() + WINDOW])
-                    counts[2 if quoted else kind - 1] += weight
+        if any(map(self.cache.__getitem__, set(words))):
+            quotations = [q.span() for q in QUOTATION.finditer(lower)]
+            starts = [start for start, _ in quotations]
+            for word in WORD.finditer(lower):
+                if found := self.cache[word[0]]:
+                    before = bisect_right(starts, word.start())
+                    quoted = before and word.end() <= quotations[before - 1][1]
+                    counts[2 if quoted else found[0] - 1] += found[1]
         return *counts, len(words)
 
 
-def in_quotes(before: str, after: str) -> bool:
-    """Whether a quotation opens in the window before a word and closes in the one after it."""
-    for opening, closing in zip(OPENING, CLOSING):
-        if opening == closing:
-            if before.count(opening) % 2 and closing in after:
-                return True
-        elif before.rfind(opening) > before.rfind(closing) and closing in after:
-            return True
-    return False
+class Remembered(dict):
+    """What ``find`` says about each word, asked once; starts anew when KNOWN_WORDS are held."""
+
+    def __init__(self, find: Callable[[str], tuple[int, float] | None]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, word: str) -> tuple[int, float] | None:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        found = self[word] = self.find(word)
+        return found
 
 
 def count_matches(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
@@ -267,13 +277,17 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, fit_rows: int = FIT_ROW
         "predicted", (F.col("score") >= 0.5).cast("int")).drop("words")
 
 
-def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, text and toxic of the labelled documents outside the held-out fifth, copies left out."""
-    taught = labels.where((F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5) != 0)
-    # Copies are found by hash, so that only one join moves the texts.
-    marked = docs.select("doc_id", F.xxhash64("text").alias("draw")).join(taught.select("doc_id", "toxic"), "doc_id")
-    first = stored(marked.groupBy("draw", "toxic").agg(F.min("doc_id").alias("doc_id")), "labelled-documents")
-    return docs.select("doc_id", "text").join(first.select("doc_id", "toxic").hint("merge"), "doc_id")
+def with_labels(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> DataFrame:
+    """doc_id, text and toxic of up to ``rows`` labelled documents outside the held-out fifth.
+
+    They are chosen by the hash of their ids, and copies of a text are left out. Only their texts
+    leave the documents' own partitions.
+    """
+    taught = labels.where("toxic is not null").where((F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5) != 0)
+    chosen = taught.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows)
+    found = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-documents")
+    first = found.groupBy(F.xxhash64("text"), "toxic").agg(F.min("doc_id").alias("doc_id"))
+    return found.join(first.select("doc_id", "toxic"), ["doc_id", "toxic"])
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -64,6 +65,22 @@ def test_misspelling_of_a_term_learnt_with_its_plural(spark):
     assert [lexicon.kind(w) for w in ("idiot", "idiots", "idi0t", "idot", "friend")] == [1, 1, 2, 2, 0]
 
 
+def test_speech_between_two_quotations_is_not_quoted():
+    lexicon = toxicity.Lexicon(["idiot"])
+    long = "word " * 40
+    assert lexicon.features(f'"{long}" you are an idiot "Bye"')[:3] == (1, 0, 0)
+    assert lexicon.features(f'"{long} idiot {long}" and «idiot», „idiot“')[:3] == (0, 0, 3)
+    assert lexicon.features('a 5" pipe\nidiot, a 6" pipe')[:3] == (1, 0, 0)
+
+
+def test_more_labels_do_not_bring_chance_terms(spark):
+    """Random words made up for this test: only the one tied to the label is learnt, at any size."""
+    draw = random.Random(1)
+    for n in (2000, 8000):
+        rows = [(" ".join(f"w{draw.randrange(3000)}x" for _ in range(12)) + (" slur" if i % 9 == 0 else ""), int(i % 9 == 0)) for i in range(n)]
+        assert set(toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))) <= {"slur", "slur*"} != set()
+
+
 def test_quotes_misspellings_and_odd_rows(spark):
     # Labelled texts made up for this test.
     taught = [(i, f"you are an idiot number{i} and pathetic", 1) for i in range(30)]
