@@ -37,8 +37,10 @@ COUNTED_TERMS = 500_000
 FUZZY_LETTERS = 5
 KNOWN_WORDS = 200_000
 #: Labelled documents to learn from, taken by hash.
-LABELLED_ROWS = 20_000
+LABELLED_ROWS = 10_000
 FIT_ROWS = 20_000
+#: Texts that one task takes terms from.
+TEXTS_A_TASK = 250
 FEATURES = ["plain", "misspelt", "quoted"]
 #: Starting weights (constant first, length last): plain abuse decides, a misspelling nearly so,
 #: a quote and the length do not.
@@ -138,26 +140,24 @@ class Lexicon:
         self.words = {t for t in known if t[-1] != "*"}
         stems = {t[:-1] for t in known if t[-1] == "*"}
         self.stem_sizes = sorted({len(s) for s in stems})
-        fuzzy = [w for w in self.words if len(w) >= FUZZY_LETTERS]
-        # One edit leaves one half of a term untouched.
-        self.halves = {(size, half) for w in fuzzy for size in range(len(w) - 1, len(w) + 2)
-                       for half in ("^" + w[:len(w) // 2], w[len(w) // 2:] + "$")}
-        self.half_sizes = sorted({len(half) - 1 for _, half in self.halves})
         self.trie: dict = {}
-        for word in fuzzy:
-            node = self.trie
-            for letter in word:
-                node = node.setdefault(letter, {})
-            node[""] = word
+        # One edit leaves one half of a term untouched, so a word meets only the terms that share a half with it.
+        self.halves: dict[str, dict] = {}
+        for word in self.words:
+            if len(word) >= FUZZY_LETTERS:
+                for half in ("^" + word[:len(word) // 2], word[len(word) // 2:] + "$"):
+                    plant(self.halves.setdefault(half, {}), word)
+                plant(self.trie, word)
+        self.half_sizes = sorted({len(half) - 1 for half in self.halves})
         self.cache = Remembered(self.find)
 
-    def near(self, word: str, edits: int = 1) -> str | None:
-        """A term within ``edits`` of ``word``.
+    def near(self, word: str, edits: int = 1, trie: dict | None = None) -> str | None:
+        """A term of ``trie``, by default of all, within ``edits`` of ``word``.
 
         The automaton's state is the row of edit distances between the trie path and every
         beginning of the word; a branch ends where no entry is within the limit.
         """
-        stack = [(self.trie, list(range(len(word) + 1)))]
+        stack = [(self.trie if trie is None else trie, list(range(len(word) + 1)))]
         while stack:
             node, row = stack.pop()
             if "" in node and row[-1] <= edits:
@@ -180,9 +180,10 @@ class Lexicon:
         stem = next((s for n in self.stem_sizes if len(word) >= n and (s := word[:n] + "*") in self.weights), None)
         if stem or word in self.words:
             return 1, self.weights[stem or word]
-        if any((len(word), "^" + word[:n]) in self.halves or (len(word), word[-n:] + "$") in self.halves
-               for n in self.half_sizes) and (near := self.near(word)):
-            return 2, self.weights[near]
+        for n in self.half_sizes:
+            for half in ("^" + word[:n], word[-n:] + "$"):
+                if half in self.halves and (near := self.near(word, trie=self.halves[half])):
+                    return 2, self.weights[near]
         return None
 
     def features(self, text: str | None) -> tuple[float, float, float, int]:
@@ -201,6 +202,13 @@ class Lexicon:
         return *counts, len(words)
 
 
+def plant(trie: dict, word: str) -> None:
+    """Add a word to a trie; its last node names it."""
+    for letter in word:
+        trie = trie.setdefault(letter, {})
+    trie[""] = word
+
+
 class Remembered(dict):
     """What ``find`` says about each word, asked once; starts anew when KNOWN_WORDS are held."""
 
@@ -285,9 +293,11 @@ def with_labels(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -
     """
     taught = labels.where("toxic is not null").where((F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5) != 0)
     chosen = taught.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows)
+    # The texts are few, but counting their terms is work for many tasks.
     found = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-documents")
     first = found.groupBy(F.xxhash64("text"), "toxic").agg(F.min("doc_id").alias("doc_id"))
-    return found.join(first.select("doc_id", "toxic"), ["doc_id", "toxic"])
+    once = found.join(first.select("doc_id", "toxic"), ["doc_id", "toxic"])
+    return once.repartition(max(1, rows // TEXTS_A_TASK), "doc_id")
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
