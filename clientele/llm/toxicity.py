@@ -141,14 +141,16 @@ class Lexicon:
         stems = {t[:-1] for t in known if t[-1] == "*"}
         self.stem_sizes = sorted({len(s) for s in stems})
         self.trie: dict = {}
-        # One edit leaves one half of a term untouched, so a word meets only the terms that share a half with it.
-        self.halves: dict[str, dict] = {}
+        # One edit leaves one half of a term untouched and changes its length by one at most, so a word
+        # meets only terms that share a half with it and are about as long.
+        self.halves: dict[tuple[str, int], dict] = {}
         for word in self.words:
             if len(word) >= FUZZY_LETTERS:
                 for half in ("^" + word[:len(word) // 2], word[len(word) // 2:] + "$"):
-                    plant(self.halves.setdefault(half, {}), word)
+                    for size in range(len(word) - 1, len(word) + 2):
+                        plant(self.halves.setdefault((half, size), {}), word)
                 plant(self.trie, word)
-        self.half_sizes = sorted({len(half) - 1 for half in self.halves})
+        self.half_sizes = sorted({len(half) - 1 for half, _ in self.halves})
         self.cache = Remembered(self.find)
 
     def near(self, word: str, edits: int = 1, trie: dict | None = None) -> str | None:
@@ -181,7 +183,7 @@ class Lexicon:
         if stem or word in self.words:
             return 1, self.weights[stem or word]
         for n in self.half_sizes:
-            for half in ("^" + word[:n], word[-n:] + "$"):
+            for half in (("^" + word[:n], len(word)), (word[-n:] + "$", len(word))):
                 if half in self.halves and (near := self.near(word, trie=self.halves[half])):
                     return 2, self.weights[near]
         return None
