@@ -7,7 +7,7 @@ import pytest
 
 from clientele.plans import (baskets, baskets_sql, cltv, cltv_sql, cohorts, cohorts_sql, lifetime,
                              lifetime_sql, lines, lines_sql, personas, personas_sql, rfm, rfm_sql,
-                             pareto, returns, sales)
+                             pareto, returns, sales, similarity, timing, timing_sql)
 from support import assert_same_rows, duck, sf_dir
 
 CASES = {
@@ -86,6 +86,10 @@ CASES = {
                                    lifetime_sql.EXPECTED_ORDER_VALUE_FIXED_SQL),
     "invoice_baskets": (baskets.invoice_baskets_job, baskets_sql.INVOICE_BASKETS_SQL),
     "basket_sizes": (baskets.basket_sizes_job, baskets_sql.BASKET_SIZES_SQL),
+    "similar_products": (similarity.similar_products_job, baskets_sql.SIMILAR_PRODUCTS_SQL),
+    "follow_up_products": (timing.follow_up_products_job, timing_sql.FOLLOW_UP_PRODUCTS_SQL),
+    "reorder_reminders": (timing.reorder_reminders_job, timing_sql.REORDER_REMINDERS_SQL),
+    "customer_base_flow": (timing.customer_base_flow_job, timing_sql.CUSTOMER_BASE_FLOW_SQL),
     "item_basket_counts": (baskets.item_basket_counts_job, baskets_sql.ITEM_BASKET_COUNTS_SQL),
 }
 
