@@ -28,11 +28,18 @@ BATCH = "batch_id"
 
 
 def read_lines_stream(spark: SparkSession, source: str, sheet: str | None = "2010-2011",
-                      max_files_per_trigger: int = 1) -> DataFrame:
-    """Invoice-line files under ``source`` (a folder or glob) as a stream, one sheet."""
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Invoice-line files under ``source`` (a folder or glob) as a stream, one sheet.
+
+    A micro-batch takes all files that have arrived since the last one. Every batch costs a
+    round of state commits and a new version of the result, so a long backlog read in
+    batches of ``max_files_per_trigger`` files takes time by its number of files.
+    """
     schema = spark.read.parquet(source).schema
-    stream = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(source)
     if sheet is not None and "sheet" in schema.fieldNames():
         stream = stream.where(F.col("sheet") == F.lit(sheet))
     return canonical(stream)

@@ -165,3 +165,14 @@ def test_registered_streams_resume(spark, monkeypatch):
     # A second run finds no new file, so no batch may be handled.
     monkeypatch.setattr(incremental, "_write_batch", lambda *a, **k: pytest.fail("a file was read again"))
     assert _sorted(incremental.stream_daily_sales_job(spark, sf_dir("sf0.001"))) == first
+
+
+def test_a_backlog_of_files_is_one_batch(spark, tmp_path):
+    raw = spark.read.parquet(os.path.join(sf_dir("sf0.001"), "invoice_lines.parquet")).toPandas()
+    for i in range(5):
+        _write_part(str(tmp_path), i, raw.iloc[i::5])
+    source = f"{tmp_path}/invoice_lines*.parquet"
+    for name, run in (("months", incremental.stream_cohort_activity)):
+        assert run(spark, source, str(tmp_path / "state" / name)).count() > 0
+        assert os.listdir(tmp_path / "state" / name / name).count("batch_id=0") == 1
+        assert not os.path.exists(tmp_path / "state" / name / name / "batch_id=1")
