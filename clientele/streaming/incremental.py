@@ -208,19 +208,17 @@ def customer_upsert_handler(spark: SparkSession, state: str) -> Callable[[DataFr
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        fresh_inv = batch.where(F.col("_new_pair")).groupBy("customer_id").agg(
-            F.count(F.lit(1)).alias("_new_inv"))
-        agg = batch.where(~F.col("_new_pair")).groupBy("customer_id").agg(
+        line = ~F.col("_new_pair")
+        delta = batch.groupBy("customer_id").agg(
             F.min("invoice_date").alias("_first"), F.max("invoice_date").alias("_last"),
-            F.count(F.lit(1)).alias("_lines"), F.sum("total_price").alias("_rev"))
-        delta = agg.join(fresh_inv, "customer_id", "left")
+            F.count_if(F.col("_new_pair")).alias("_new_inv"), F.count_if(line).alias("_lines"),
+            F.sum(F.when(line, F.col("total_price"))).alias("_rev"))
         old = _latest_version(spark, f"{state}/customers", batch_id, CUSTOMER_COLUMNS)
         if old is None:
             merged = delta.select(
                 "customer_id", F.col("_first").alias("first_purchase"),
                 F.col("_last").alias("last_purchase"),
-                F.coalesce("_new_inv", F.lit(0)).cast("bigint").alias("n_invoices"),
+                F.col("_new_inv").cast("bigint").alias("n_invoices"),
                 F.col("_lines").cast("bigint").alias("n_lines"), F.col("_rev").alias("revenue"))
         else:
             j = old.join(delta, "customer_id", "full_outer")
@@ -234,7 +232,6 @@ def customer_upsert_handler(spark: SparkSession, state: str) -> Callable[[DataFr
                 .cast("bigint").alias("n_lines"),
                 (F.coalesce("revenue", F.lit(0.0)) + F.coalesce("_rev", F.lit(0.0))).alias("revenue"))
         _write_batch(merged, f"{state}/customers", batch_id)
-        batch.unpersist()
 
     return handle
 
@@ -243,7 +240,7 @@ def stream_customer_upsert(spark: SparkSession, source: str, state: str,
                            sheet: str | None = "2010-2011") -> DataFrame:
     """Run the upsert stream over what has arrived; return the current customer table."""
     kept = kept_lines(read_lines_stream(spark, source, sheet)).where(
-        F.col("customer_id").isNotNull())
+        F.col("customer_id").isNotNull()).select("customer_id", "invoice", "invoice_date", "total_price")
     run_stream(flag_new_pairs(kept), customer_upsert_handler(spark, state),
                f"{state}/_checkpoint")
     current = _latest_version(spark, f"{state}/customers", 1 << 62, CUSTOMER_COLUMNS)
