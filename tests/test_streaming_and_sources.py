@@ -172,7 +172,7 @@ def test_a_backlog_of_files_is_one_batch(spark, tmp_path):
     for i in range(5):
         _write_part(str(tmp_path), i, raw.iloc[i::5])
     source = f"{tmp_path}/invoice_lines*.parquet"
-    for name, run in (("customers", incremental.stream_customer_upsert),
+    for name, run in (("days", incremental.stream_daily_sales), ("customers", incremental.stream_customer_upsert),
                       ("months", incremental.stream_cohort_activity)):
         assert run(spark, source, str(tmp_path / "state" / name)).count() > 0
         assert os.listdir(tmp_path / "state" / name / name).count("batch_id=0") == 1
