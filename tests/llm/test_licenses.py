@@ -34,3 +34,11 @@ def test_notices_unknown_licences_and_odd_rows(spark, data_dir):
     assert not {100, 101, 102, 103} & set(got)
     assert got.get(104, (0, "unknown"))[1] == "unknown" == got.get(105, (0, "unknown"))[1]
     assert licenses.find_licenses(frame.limit(0), model).count() == 0
+
+
+def test_other_text_counts_every_paragraph(spark):
+    # Made-up paragraphs: 3,000 different ones share a word pair with a notice, 3,000 share none.
+    rows = [(i, f"number{i} came under the bridge\nnumber{i} stayed\nReleased under the MIT License.") for i in range(3000)]
+    docs = spark.createDataFrame([*rows, rows[0], (None, None)], "doc_id long, text string")
+    got = {tuple(r.grams): r.n for r in licenses.other_text(docs, licenses.notices(spark)).collect()}
+    assert got == {("under the",): 3000, (): 3000}
