@@ -15,6 +15,8 @@ from clientele.sources.tables import read_sheet_lines
 PRODUCT_CODE = r"^[0-9]"
 #: Tasks that share the product pairs of one customer.
 SPREAD = 8
+#: Product pairs that one task forms, roughly; this bounds the table in which it counts them.
+PAIRS_A_TASK = 4_000_000
 
 
 def product_lines(lines: DataFrame) -> DataFrame:
@@ -84,7 +86,7 @@ def follow_up_products(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     A customer starts with a product on the date of their first line with it; of two products started
     on the same date neither follows the other. A pair can't have more customers than either
     product, so products below the share leave before pairs are formed. The pairs of one customer
-    are dealt to several tasks. They are counted per number of days between the two dates, which
+    are dealt to several tasks, and the number of tasks grows with the pairs. They are counted per number of days between the two dates, which
     gives the median without a list of all customers.
     """
     starts = product_lines(lines).groupBy("customer_id", "stock_code").agg(
@@ -93,11 +95,14 @@ def follow_up_products(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     least = max(1, exact_min_count(min_share, customers))
     buyers = starts.groupBy("stock_code").agg(F.count(F.lit(1)).alias("buyers")).where(F.col("buyers") >= least)
     common = starts.join(buyers.select("stock_code"), "stock_code", "left_semi")
+    squares = common.groupBy("customer_id").agg(F.pow(F.count(F.lit(1)), F.lit(2)).alias("n")).agg(F.sum("n")).first()[0]
+    n_tasks = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), int((squares or 0) / 2 / PAIRS_A_TASK))
     first = common.select("customer_id", F.col("stock_code").alias("first_code"), F.col("start").alias("first_start"),
                           F.pmod(F.xxhash64("stock_code"), F.lit(SPREAD)).alias("piece"))
     later = common.select("customer_id", F.col("stock_code").alias("next_code"), F.col("start").alias("next_start"),
                           F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SPREAD - 1).cast("bigint"))).alias("piece"))
-    waits = first.join(later, ["customer_id", "piece"]).where("first_start < next_start").groupBy(
+    dealt = [side.repartition(n_tasks, "customer_id", "piece") for side in (first, later)]
+    waits = dealt[0].join(dealt[1], ["customer_id", "piece"]).where("first_start < next_start").groupBy(
         "first_code", "next_code", F.date_diff("next_start", "first_start").alias("days")).agg(
         F.count(F.lit(1)).alias("n"))
     pairs = waits.groupBy("first_code", "next_code").agg(

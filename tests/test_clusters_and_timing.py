@@ -97,3 +97,14 @@ def test_fractions_are_ordered_exactly(spark):
     for x in keyed:
         for y in keyed:
             assert (x.key < y.key) == (Fraction(x.a, x.b) < Fraction(y.a, y.b))
+
+
+def test_follow_up_pairs_are_spread_by_their_number(spark, monkeypatch):
+    day = "2011-01-{:02d} 10:00"
+    rows = [(customer, f"{code}", day.format(code)) for customer in (1, 2) for code in range(1, 21)]
+    bought = spark.createDataFrame(rows, "customer_id long, stock_code string, day string").select(
+        "customer_id", "stock_code", F.to_timestamp_ntz("day", F.lit("yyyy-MM-dd HH:mm")).alias("invoice_date"))
+    monkeypatch.setattr(timing, "PAIRS_A_TASK", 4)
+    got = timing.follow_up_products(bought)
+    assert "REPARTITION_BY_NUM" in (plan := got._jdf.queryExecution().toString()) and ", 100)" in plan
+    assert got.count() == 190 and {r.n_customers for r in got.collect()} == {2}
