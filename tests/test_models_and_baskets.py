@@ -277,3 +277,14 @@ def test_country_rules_match_apriori(spark):
     ordered = sorted(got, key=lambda r: (-r["lift"], -r["support"], ",".join(r["antecedents"]),
                                          ",".join(r["consequents"])))
     assert [r["rank"] for r in ordered] == list(range(1, len(got) + 1))
+
+
+def test_itemsets_are_mined_from_baskets_cut_to_frequent_pairs(spark):
+    rows = [["a", "b", "c", f"rare{i}"] for i in range(6)] + [["a", "d"], ["c", "d"], [], ["e"]]
+    frame = spark.createDataFrame([(row,) for row in rows], "items array<string>")
+    sets, n = baskets.frequent_itemsets(frame, 0.6)
+    # Every use reads the stored sets; none mines the baskets again.
+    assert "ExistingRDD" not in sets._jdf.queryExecution().toString()
+    got = {tuple(r["itemset"]): r["n_baskets"] for r in sets.collect()}
+    assert n == 10 and got == {("a",): 7, ("b",): 6, ("c",): 7, ("a", "b"): 6, ("a", "c"): 6, ("b", "c"): 6,
+                               ("a", "b", "c"): 6}
