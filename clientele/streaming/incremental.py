@@ -12,8 +12,9 @@ they arrive, because no state is ever finalised.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,18 +98,54 @@ def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
 DAY_COLUMNS = ["sale_date", "n_invoices", "n_products", "units", "revenue"]
 
 
+#: Rows that a task gathers before it drops the repeated ones among them.
+ROWS_HELD = 1_000_000
+
+
+def without_repeats_in_task(rows: DataFrame) -> DataFrame:
+    """``rows`` with most repeats removed where they are read, so that fewer are shuffled.
+
+    Streaming de-duplication, unlike an aggregate, combines nothing before its shuffle. A task
+    holds about ``ROWS_HELD`` rows and as many different ones at most; a row may come out again later.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            n_rows += batch.num_rows
+            if n_rows >= ROWS_HELD:
+                seen = distinct(held)
+                if seen.num_rows * 2 > ROWS_HELD:
+                    yield from seen.to_batches()
+                    held, n_rows = [], 0
+                else:
+                    held, n_rows = seen.to_batches(), seen.num_rows
+        if held:
+            yield from distinct(held).to_batches()
+
+    names = rows.columns
+
+    def distinct(held: list[pa.RecordBatch]) -> pa.Table:
+        # In order, neighbours are alike and compress well.
+        return pa.Table.from_batches(held).group_by(names).aggregate([]).select(names).sort_by(
+            [(name, "ascending") for name in names])
+
+    return rows.mapInArrow(run, rows.schema)
+
+
 def flag_new_day_pairs(kept: DataFrame) -> DataFrame:
     """Every line tagged ``_kind`` 'line', plus one row tagged 'invoice' for each
     (day, invoice) pair and one tagged 'product' for each (day, product) pair the
-    stream has not seen before (stateful streaming de-duplication)."""
+    stream has not seen before (stateful streaming de-duplication).
+
+    Lines stay where they are; only the pairs themselves are shuffled to their state.
+    """
     dated = kept.withColumn("sale_date", F.to_date("invoice_date"))
-    cols = ["sale_date", "invoice", "stock_code", "quantity", "total_price"]
-    lines = dated.select(*cols, F.lit("line").alias("_kind"))
-    invoices = dated.dropDuplicates(["sale_date", "invoice"]).select(
-        *cols, F.lit("invoice").alias("_kind"))
-    products = dated.dropDuplicates(["sale_date", "stock_code"]).select(
-        *cols, F.lit("product").alias("_kind"))
-    return lines.unionByName(invoices).unionByName(products)
+    rows = dated.select("sale_date", "quantity", "total_price", F.lit("line").alias("_kind"))
+    for key, kind in (("invoice", "invoice"), ("stock_code", "product")):
+        pairs = without_repeats_in_task(dated.select("sale_date", key)).dropDuplicates(["sale_date", key])
+        rows = rows.unionByName(pairs.select("sale_date", F.lit(kind).alias("_kind")), allowMissingColumns=True)
+    return rows
 
 
 def daily_sales_handler(spark: SparkSession, state: str) -> Callable[[DataFrame, int], None]:

@@ -177,3 +177,13 @@ def test_a_backlog_of_files_is_one_batch(spark, tmp_path):
         assert run(spark, source, str(tmp_path / "state" / name)).count() > 0
         assert os.listdir(tmp_path / "state" / name / name).count("batch_id=0") == 1
         assert not os.path.exists(tmp_path / "state" / name / name / "batch_id=1")
+
+
+def test_repeated_pairs_are_dropped_before_the_shuffle(spark, monkeypatch):
+    rows = [(i % 7, None if i % 5 == 0 else f"p{i % 5}") for i in range(1000)]
+    pairs = spark.createDataFrame(rows, "day int, stock_code string").coalesce(1)
+    assert sorted(map(str, incremental.without_repeats_in_task(pairs).collect())) == sorted(map(str, pairs.distinct().collect()))
+    # Holding fewer rows than there are different ones repeats some, but loses none.
+    monkeypatch.setattr(incremental, "ROWS_HELD", 10)
+    kept = incremental.without_repeats_in_task(pairs.repartition(1))
+    assert set(map(tuple, kept.collect())) == set(rows)
