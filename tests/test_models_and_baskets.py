@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import itertools
 import math
 import random
@@ -288,3 +289,23 @@ def test_itemsets_are_mined_from_baskets_cut_to_frequent_pairs(spark):
     got = {tuple(r["itemset"]): r["n_baskets"] for r in sets.collect()}
     assert n == 10 and got == {("a",): 7, ("b",): 6, ("c",): 7, ("a", "b"): 6, ("a", "c"): 6, ("b", "c"): 6,
                                ("a", "b", "c"): 6}
+
+
+def test_larger_itemsets_are_counted_directly_and_by_fp_growth(spark, monkeypatch):
+    draw = random.Random(3)
+    held = [sorted(draw.sample("abcdefgh", draw.randint(0, 7))) for _ in range(120)] + [list("abcde")] * 30
+    table = spark.createDataFrame([(str(i), items) for i, items in enumerate(held)], "invoice string, items array<string>")
+    counts = collections.Counter(c for items in held for k in range(1, len(items) + 1) for c in itertools.combinations(items, k))
+    want = {c: n for c, n in counts.items() if n >= 45}
+    assert {len(c) for c in want} >= {1, 2, 3, 4}
+
+    def mined(**limits):
+        rows = baskets.frequent_itemsets(table, 0.3, **limits)[0].collect()
+        assert len(rows) == len({tuple(r.itemset) for r in rows})
+        return {tuple(r.itemset): r.n_baskets for r in rows}
+
+    assert mined() == want
+    for size in (2, 3):
+        assert mined(max_size=size) == {c: n for c, n in want.items() if len(c) <= size}
+    monkeypatch.setattr(baskets, "COUNTED_TRIPLES", 0)
+    assert mined() == want
