@@ -162,22 +162,43 @@ def alive_probability(x: Column, t_x: Column, T: Column, params: BetaGeoParams)
     return F.when(x > 0, F.lit(1.0) / (F.lit(1.0) + odds)).otherwise(F.lit(1.0))
 
 
-def expected_purchases(x: Column, t_x: Column, T: Column, t: Column | float,
-                       params: BetaGeoParams) -> Column:
-    """Expected purchases in the next ``t`` weeks (conditional on x, t_x, T)."""
+def purchases_if_alive(x: Column, T: Column, t: Column, params: BetaGeoParams) -> Column:
+    """Expected purchases in the next ``t`` weeks of a customer who has not dropped out by now."""
     r, alpha, b = params.r, params.alpha, params.b
     # The formula has a removable gap at a = 1.
     a = params.a if abs(params.a - 1.0) > 1e-9 else 1.0 + 1e-9
-    t = F.lit(float(t)) if not isinstance(t, Column) else t
-    xd = x.cast("double")
     z = t / (F.lit(alpha) + T + t)
-    c = F.lit(a + b - 1.0) + xd
+    c = F.lit(a + b - 1.0) + x.cast("double")
     series = hyp2f1_series(F.lit(a + b - 1.0 - r), F.lit(a - 1.0), c, z, series_terms(z))
     h = F.pow(F.lit(1.0) - z, F.lit(a - 1.0)) * series
-    e = c / F.lit(a - 1.0) * (F.lit(1.0) - h) * alive_probability(x, t_x, T, params)
+    return c / F.lit(a - 1.0) * (F.lit(1.0) - h)
+
+
+def expected_purchases(x: Column, t_x: Column, T: Column, t: Column | float,
+                       params: BetaGeoParams) -> Column:
+    """Expected purchases in the next ``t`` weeks (conditional on x, t_x, T)."""
+    t = F.lit(float(t)) if not isinstance(t, Column) else t
+    e = purchases_if_alive(x, T, t, params) * alive_probability(x, t_x, T, params)
     return F.when(t <= 0, F.lit(0.0)).otherwise(e)
 
 
+def with_expected_purchases(summary: DataFrame, weeks: Sequence[float], params: BetaGeoParams) -> DataFrame:
+    """``summary`` with the array ``expected``: :func:`expected_purchases` for each of ``weeks``, all above 0.
+
+    The costly series depends on x and T alone. Both are whole numbers (of purchases and days), so it is
+    summed for the pairs that occur, of which there are far fewer than customers.
+    """
+    x, t_x, T, _ = _cols()
+    n_tasks = int(summary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A small table would end up in one task.
+    pairs = summary.select("x", "T").repartition(n_tasks, "x", "T").distinct()
+    series = pairs.select("x", "T", *[
+        purchases_if_alive(x, T, F.lit(float(t)), params).alias(f"_alive_{i}") for i, t in enumerate(weeks)])
+    alive = alive_probability(x, t_x, T, params)
+    return summary.join(series, ["x", "T"], "left").select(
+        *summary.columns, F.array(*[F.col(f"_alive_{i}") * alive for i in range(len(weeks))]).alias("expected"))
+
+
 def purchase_count_probabilities(T: Column, params: BetaGeoParams, max_k: int) -> list[Column]:
     """P(X(T) = k) for k = 0..max_k−1, then the open bucket k >= max_k."""
     r, alpha, a, b = params.r, params.alpha, params.a, params.b
@@ -274,18 +295,22 @@ def expected_order_value(x: Column, m: Column, params: GammaGammaParams) -> Colu
             / (F.lit(params.p) * xd + F.lit(params.q - 1.0)))
 
 
-def discounted_purchases(x: Column, t_x: Column, T: Column, bg: BetaGeoParams, months: int = 6,
-                         discount: float = 0.01) -> Column:
-    """Expected purchases over ``months``, each month's discounted: Σ_i [E(4.345·i) − E(4.345·(i−1))]/(1+d)^i."""
+def discounted(expected: Sequence[Column], discount: float) -> Column:
+    """Purchases expected up to the end of each month, E(i), with each month's discounted: Σ_i [E(i) − E(i−1)]/(1+d)^i."""
     total = F.lit(0.0)
     prev = F.lit(0.0)
-    for i in range(1, months + 1):
-        cur = expected_purchases(x, t_x, T, WEEKS_PER_MONTH * i, bg)
+    for i, cur in enumerate(expected, start=1):
         total = total + (cur - prev) / F.lit((1.0 + discount) ** i)
         prev = cur
     return total
 
 
+def discounted_purchases(x: Column, t_x: Column, T: Column, bg: BetaGeoParams, months: int = 6,
+                         discount: float = 0.01) -> Column:
+    """Expected purchases over ``months`` of 4.345 weeks, :func:`discounted`."""
+    return discounted([expected_purchases(x, t_x, T, WEEKS_PER_MONTH * i, bg) for i in range(1, months + 1)], discount)
+
+
 def predicted_clv(x: Column, t_x: Column, T: Column, m: Column, bg: BetaGeoParams,
                   gg: GammaGammaParams, months: int = 6, discount: float = 0.01) -> Column:
     """Discounted value over ``months``: expected order value times :func:`discounted_purchases`."""
@@ -419,9 +444,8 @@ def predicted_clv_fixed_job(spark, data_dir: str, sheet: str = "2010-2011",
 
 def forecast(summary: DataFrame, params: BetaGeoParams,
              weeks=FORECAST_WEEKS) -> DataFrame:
-    x, t_x, T, _ = _cols()
-    return summary.select("customer_id", *[
-        expected_purchases(x, t_x, T, w, params).alias(f"exp_{w}w") for w in weeks])
+    return with_expected_purchases(summary, weeks, params).select("customer_id", *[
+        F.col("expected")[i].alias(f"exp_{w}w") for i, w in enumerate(weeks)])
 
 
 def purchase_forecast_job(spark, data_dir: str, sheet: str = "2010-2011",
@@ -441,13 +465,14 @@ def predicted_value(summary: DataFrame, bg: BetaGeoParams, gg: GammaGammaParams,
                     months: int = 6, discount: float = 0.01) -> DataFrame:
     """Per customer: expected purchases in 4 and 12 weeks, expected order value and
     the discounted ``months``-month value ``cltv_p``."""
-    x, t_x, T, m = _cols()
-    return summary.select(
+    x, _, _, m = _cols()
+    weeks = [4.0, 12.0, *[WEEKS_PER_MONTH * i for i in range(1, months + 1)]]
+    expected = [F.col("expected")[i] for i in range(len(weeks))]
+    return with_expected_purchases(summary, weeks, bg).select(
         "customer_id", "x", "t_x", "T", "t_x_days", "T_days", "m",
-        expected_purchases(x, t_x, T, 4, bg).alias("exp_sales_1_month"),
-        expected_purchases(x, t_x, T, 12, bg).alias("exp_sales_3_month"),
+        expected[0].alias("exp_sales_1_month"), expected[1].alias("exp_sales_3_month"),
         expected_order_value(x, m, gg).alias("expected_average_profit"),
-        predicted_clv(x, t_x, T, m, bg, gg, months, discount).alias("cltv_p"))
+        (expected_order_value(x, m, gg) * discounted(expected[2:], discount)).alias("cltv_p"))
 
 
 def predicted_value_tiers(summary: DataFrame, bg: BetaGeoParams,

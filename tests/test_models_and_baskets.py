@@ -43,6 +43,23 @@ def test_scoring_with_fixed_parameters(spark):
             assert g == pytest.approx(w, rel=1e-6, abs=5e-7)  # values are given to 6 decimals
 
 
+def test_forecast_series_is_summed_once_for_customers_alike(spark):
+    rows = [(i, 2 + i % 3, 1.0 + i % 5, 20.0 + i % 4, 7, 140, 10.0 + i) for i in range(60)] + [(60, 2, 1.0, None, 7, None, 5.0)]
+    summary = spark.createDataFrame(
+        rows, "customer_id long, x long, t_x double, T double, t_x_days int, T_days int, m double")
+    x, t_x, T, m = F.col("x"), F.col("t_x"), F.col("T"), F.col("m")
+    bg, gg = lifetime.PUBLISHED_BG, lifetime.PUBLISHED_GG
+    scored = lifetime.predicted_value(summary, bg, gg)
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [x" in plan
+    got = {r[0]: r[1:] for r in scored.select(
+        "customer_id", "exp_sales_1_month", "exp_sales_3_month", "cltv_p").collect()}
+    want = {r[0]: r[1:] for r in summary.select(
+        "customer_id", lifetime.expected_purchases(x, t_x, T, 4, bg), lifetime.expected_purchases(x, t_x, T, 12, bg),
+        lifetime.predicted_clv(x, t_x, T, m, bg, gg)).collect()}
+    assert got == want and got[60] == (None, None, None)
+
+
 def test_purchase_count_probabilities(spark):
     probs = lifetime.purchase_count_probabilities(F.lit(38.86), lifetime.PUBLISHED_BG, 7)
     got = spark.range(1).select(*probs).collect()[0]
@@ -194,6 +211,27 @@ def test_baskets_use_summed_quantity_and_keep_empty_invoices(spark):
     assert got == {"1": ["y"], "2": []}
 
 
+def test_baskets_shuffle_the_lines_once(spark):
+    lines = spark.createDataFrame([("1", "x", 2.0)], "invoice string, stock_code string, quantity double")
+    assert baskets.baskets(lines)._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
+def test_tier_baskets_put_shared_invoices_together(spark):
+    # Made-up lines for the test: customers 1 and 2 are in one tier and share invoices, also one without a number.
+    lines = spark.createDataFrame(
+        [(1, "i", "x", 2.0), (2, "i", "x", -2.0), (2, "i", "y", 1.0), (3, "i", "x", 1.0), (1, "j", "z", 1.0),
+         (1, None, "x", 1.0), (2, None, "y", 1.0), (4, "k", "x", 1.0), (None, "k", "x", 1.0)],
+        "customer_id long, invoice string, stock_code string, quantity double")
+    members = spark.createDataFrame([(1, "A"), (2, "A"), (3, "B")], "customer_id long, tier string")
+
+    def made(some):
+        return sorted((r.tier, str(r.invoice), r["items"]) for r in baskets.tier_baskets(some, members).collect())
+
+    assert made(lines) == [("A", "None", ["x", "y"]), ("A", "i", ["y"]), ("A", "j", ["z"]), ("B", "i", ["x"])]
+    assert made(lines.where("customer_id != 2")) == [
+        ("A", "None", ["x"]), ("A", "i", ["x"]), ("A", "j", ["z"]), ("B", "i", ["x"])]
+
+
 def test_rule_explosion_is_refused(spark):
     sets = spark.createDataFrame([(list("abcdefghijklmnopqrst"), 20, 5, 0.5)],
                                  "itemset array<string>, itemset_size int, n_baskets bigint, "
