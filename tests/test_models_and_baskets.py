@@ -232,6 +232,15 @@ def test_tier_baskets_put_shared_invoices_together(spark):
         ("A", "None", ["x"]), ("A", "i", ["x"]), ("A", "j", ["z"]), ("B", "i", ["x"])]
 
 
+def test_tier_baskets_are_made_by_all_tasks(spark):
+    lines = spark.createDataFrame([(i % 7, str(i), "x", 1.0) for i in range(200)],
+                                  "customer_id long, invoice string, stock_code string, quantity double")
+    members = spark.range(7).select(F.col("id").alias("customer_id"), F.lit("A").alias("tier"))
+    made = baskets.tier_baskets(lines, F.broadcast(members))
+    assert made.count() == 200
+    assert made.select(F.input_file_name()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_rule_explosion_is_refused(spark):
     sets = spark.createDataFrame([(list("abcdefghijklmnopqrst"), 20, 5, 0.5)],
                                  "itemset array<string>, itemset_size int, n_baskets bigint, "
@@ -329,6 +338,22 @@ def test_itemsets_are_mined_from_baskets_cut_to_frequent_pairs(spark):
                                ("a", "b", "c"): 6}
 
 
+def test_items_are_counted_as_numbers_and_baskets_cut_only_for_larger_sets(spark, monkeypatch):
+    written, stored = {}, baskets.stored
+
+    def noted(df, name):
+        written[name] = dict(df.dtypes)
+        return stored(df, name)
+
+    monkeypatch.setattr(baskets, "stored", noted)
+    three, four = ([(list(items),)] * 5 for items in ("abc", "abcd"))
+    baskets.frequent_itemsets(spark.createDataFrame(three, "items array<string>"), 0.5)
+    assert written["common_items"]["items"] == "array<int>" and written["item_triples"]["z"] == "int"
+    assert "cut_baskets" not in written
+    sets, _ = baskets.frequent_itemsets(spark.createDataFrame(four, "items array<string>"), 0.5)
+    assert "cut_baskets" in written and sets.count() == 15
+
+
 def test_larger_itemsets_are_counted_directly_and_by_fp_growth(spark, monkeypatch):
     draw = random.Random(3)
     held = [sorted(draw.sample("abcdefgh", draw.randint(0, 7))) for _ in range(120)] + [list("abcde")] * 30
